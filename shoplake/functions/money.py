@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENT = F.lit(Decimal("0.01"))
+CENT = Decimal("0.01")
 
 
 def discounted(amount: Column, percent: Column) -> Column:
@@ -20,7 +20,7 @@ def discounted(amount: Column, percent: Column) -> Column:
 
     Percentages outside 0–100 are used as given.
     """
-    return (amount * (F.lit(100) - percent) * CENT).cast("decimal(38,4)")
+    return (amount * (F.lit(100) - percent) * F.lit(CENT)).cast("decimal(38,4)")
 
 
 def stock_value(stock: Column, unit_price: Column, percent: Column) -> Column:

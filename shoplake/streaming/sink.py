@@ -1,0 +1,116 @@
+"""Exactly-once table output for ``foreachBatch`` streams.
+
+Each micro-batch writes its tables to ``<root>/<table>/epoch=<id>/attempt=<a>``
+and then records a commit marker ``<root>/_commits/epoch=<id>`` naming the
+attempt. Readers join data with the markers, so a batch that failed half-way
+is invisible and a retried batch (same epoch, new attempt) is counted once.
+A batch whose marker already exists is skipped. Spark's checkpoint records
+which input files each epoch covered, so a restart neither skips nor repeats
+input. Nothing is ever overwritten or removed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+_COMMIT_SCHEMA = T.StructType(
+    [T.StructField("attempt", T.StringType()), T.StructField("epoch", T.LongType())]
+)
+
+BatchFn = Callable[[DataFrame], dict[str, DataFrame]]
+
+
+class EpochSink:
+    """Tables written once per micro-batch below ``root``."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def committed(self, spark: SparkSession, epoch: int) -> bool:
+        commits = self._commits(spark)
+        return commits is not None and not commits.where(F.col("epoch") == epoch).isEmpty()
+
+    def write_batch(self, spark: SparkSession, epoch: int, tables: dict[str, DataFrame]) -> None:
+        if self.committed(spark, epoch):
+            return
+        attempt = f"a{uuid.uuid4().hex}"
+        for name, df in tables.items():
+            df.write.parquet(f"{self.root}/{name}/epoch={epoch}/attempt={attempt}")
+        marker = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+        try:
+            marker.write.json(f"{self.root}/_commits/epoch={epoch}")
+        except AnalysisException:
+            # Another attempt of this epoch committed first; its output stands.
+            pass
+
+    def read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+        """Committed rows of ``table`` with their ``epoch``."""
+        full = T.StructType(
+            list(schema.fields)
+            + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
+        commits = self._commits(spark)
+        if commits is None:
+            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
+        try:
+            data = spark.read.schema(full).parquet(f"{self.root}/{table}")
+        except AnalysisException:
+            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
+        return data.join(commits, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
+def run_batches(
+    source: DataFrame,
+    batch_fn: BatchFn,
+    sink: EpochSink,
+    *,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Starts ``source`` (a streaming DataFrame) writing ``batch_fn``'s tables through ``sink``.
+
+    With ``available_now`` the query processes everything present and stops; otherwise it keeps
+    running on ``processing_time`` triggers.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if sink.committed(spark, epoch):
+            return
+        batch.persist()
+        try:
+            sink.write_batch(spark, epoch, batch_fn(batch))
+        finally:
+            batch.unpersist()
+
+    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", sink.checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A file stream over ``path`` (a folder, or a glob such as ``<root>/order_items.parquet*``)."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
