@@ -7,7 +7,7 @@ the same aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.tables import SPECS, WAREHOUSE_TABLES, TableSpec
@@ -36,16 +36,23 @@ def _too_long(col: str, width: int) -> Column:
 
 
 def table_violations(spec: TableSpec, df: DataFrame) -> DataFrame:
-    """Violation counts of one table: [table_name, column_name, rule, violations]."""
-    aggs = [F.count("*").alias("_rows"), F.count_distinct(spec.key).alias("_keys")]
+    """Violation counts of one table: [table_name, column_name, rule, violations].
+
+    Rows are first counted per key value (a partial aggregate), then summed: rows minus
+    non-NULL key groups is the primary-key violation count.
+    """
+    per_key = [F.count("*").alias("_rows")]
+    totals = [F.sum("_rows").alias("_rows"), F.count(spec.key).alias("_keys")]
     checks: list[tuple[str, str, Column]] = [
         (spec.key, "primary_key", F.col("_rows") - F.col("_keys"))
     ]
     for i, c in enumerate(spec.not_null):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nn{i}"))
+        per_key.append(F.count_if(F.col(c).isNull()).alias(f"_nn{i}"))
+        totals.append(F.sum(f"_nn{i}").alias(f"_nn{i}"))
         checks.append((c, "not_null", F.col(f"_nn{i}")))
     for i, (c, w) in enumerate(spec.widths.items()):
-        aggs.append(F.count_if(_too_long(c, w)).alias(f"_len{i}"))
+        per_key.append(F.count_if(_too_long(c, w)).alias(f"_len{i}"))
+        totals.append(F.sum(f"_len{i}").alias(f"_len{i}"))
         checks.append((c, "max_length", F.col(f"_len{i}")))
     entries = F.array(
         *[
@@ -53,12 +60,12 @@ def table_violations(spec: TableSpec, df: DataFrame) -> DataFrame:
                 F.lit(spec.name).alias("table_name"),
                 F.lit(c).alias("column_name"),
                 F.lit(rule).alias("rule"),
-                v.cast("bigint").alias("violations"),
+                F.coalesce(v, F.lit(0)).cast("bigint").alias("violations"),
             )
             for c, rule, v in checks
         ]
     )
-    return df.agg(*aggs).select(F.inline(entries))
+    return df.groupBy(spec.key).agg(*per_key).agg(*totals).select(F.inline(entries))
 
 
 def check_constraints(wh: Warehouse) -> DataFrame:
@@ -73,9 +80,9 @@ def check_constraints(wh: Warehouse) -> DataFrame:
 def tag_invalid(spec: TableSpec, df: DataFrame) -> DataFrame:
     """Adds ``_reason``: 'not_null', 'too_long', 'duplicate_key' or NULL for a valid row.
 
-    Among rows passing the first two rules that share a key, exactly one stays valid. The choice is
-    made without gathering a key's rows in one task: rows are numbered within (key, input
-    partition), and the copy kept is the first one of the lowest partition holding the key.
+    Among rows passing the first two rules that share a key, exactly one stays valid: the one
+    read first. Its scan position is found with a per-key minimum (a partial aggregate) and
+    joined back on (key, position), so a key held by many rows is never gathered in one task.
     """
     null_rule = F.lit(False)
     for c in spec.not_null:
@@ -83,18 +90,13 @@ def tag_invalid(spec: TableSpec, df: DataFrame) -> DataFrame:
     long_rule = F.lit(False)
     for c, w in spec.widths.items():
         long_rule = long_rule | _too_long(c, w)
-    base = F.when(null_rule, "not_null").when(long_rule, "too_long")
-    tagged = df.withColumn("_reason", base)
-
-    passing = tagged.where(F.col("_reason").isNull()).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy(spec.key, "_part").orderBy(*spec.columns)
-    passing = passing.withColumn("_n", F.row_number().over(within))
-    first_part = passing.groupBy(spec.key).agg(F.min("_part").alias("_keep_part"))
-    passing = passing.join(first_part, spec.key).select(
+    tagged = df.withColumn("_reason", F.when(null_rule, "not_null").when(long_rule, "too_long"))
+
+    passing = tagged.where(F.col("_reason").isNull()).withColumn("_pos", F.monotonically_increasing_id())
+    first = passing.groupBy(spec.key).agg(F.min("_pos").alias("_pos")).withColumn("_keep", F.lit(True))
+    passing = passing.join(first, [spec.key, "_pos"], "left").select(
         *spec.columns,
-        F.when((F.col("_part") == F.col("_keep_part")) & (F.col("_n") == 1), F.lit(None).cast("string"))
-        .otherwise(F.lit("duplicate_key"))
-        .alias("_reason"),
+        F.when(F.col("_keep"), F.lit(None).cast("string")).otherwise(F.lit("duplicate_key")).alias("_reason"),
     )
     return tagged.where(F.col("_reason").isNotNull()).unionByName(passing)
 

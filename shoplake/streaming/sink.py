@@ -44,8 +44,12 @@ class EpochSink:
             return None
 
     def committed(self, spark: SparkSession, epoch: int) -> bool:
-        commits = self._commits(spark)
-        return commits is not None and not commits.where(F.col("epoch") == epoch).isEmpty()
+        """Whether ``epoch`` has a commit marker (only that epoch's marker folder is read)."""
+        try:
+            marker = spark.read.schema("attempt string").json(f"{self.root}/_commits/epoch={epoch}")
+        except AnalysisException:
+            return False
+        return not marker.isEmpty()
 
     def write_batch(self, spark: SparkSession, epoch: int, tables: dict[str, DataFrame]) -> None:
         if self.committed(spark, epoch):
