@@ -1,10 +1,17 @@
 """Dense ranking of aggregated values, highest first, keeping every tie.
 
-Ranks are taken over the *distinct* values only. With a rank limit ``n`` the
-top ``n`` distinct values are found with a per-partition top-k (no global
-sort of the input), so at most ``n`` values reach a single task; they are
-ranked there and joined back, broadcast because their count is bounded by
-``n``. Rows whose value is NULL are never returned.
+Ranks are taken over the *distinct* values only.
+
+* With a rank limit ``n`` the top ``n`` distinct values are found with a
+  per-partition top-k (no global sort of the input), so at most ``n`` values
+  reach a single task; they are ranked there and joined back, broadcast
+  because their count is bounded by ``n``.
+* Without a limit the distinct values are range-partitioned in descending
+  order and ranked within their partition; each partition's offset is the
+  number of values in the partitions before it (one row per partition, a
+  table bounded by the partition count), so no task holds all values.
+
+Rows whose value is NULL are never returned.
 """
 
 from __future__ import annotations
@@ -16,12 +23,31 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = 10_000
 
 
+def _top_values(values: DataFrame, value: str, rank: str, n: int) -> DataFrame:
+    top = values.orderBy(F.col(value).desc()).limit(n)
+    ranked = top.withColumn(rank, F.dense_rank().over(Window.orderBy(F.col(value).desc())))
+    return F.broadcast(ranked) if n <= BROADCAST_LIMIT else ranked
+
+
+def _all_values(values: DataFrame, value: str, rank: str) -> DataFrame:
+    ranged = values.repartitionByRange(F.col(value).desc()).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(value).desc()))
+    )
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return local.join(F.broadcast(offsets), "_part").select(
+        value, (F.col("_offset") + F.col("_local")).cast("int").alias(rank)
+    )
+
+
 def dense_rank_desc(df: DataFrame, value: str, rank: str = "rank", n: int | None = None) -> DataFrame:
     """Adds ``rank`` = dense rank of ``value`` (highest first); keeps ranks <= ``n`` when given."""
     values = df.select(value).where(F.col(value).isNotNull()).distinct()
-    if n is not None:
-        values = values.orderBy(F.col(value).desc()).limit(n)
-    ranked = values.withColumn(rank, F.dense_rank().over(Window.orderBy(F.col(value).desc())))
-    if n is not None and n <= BROADCAST_LIMIT:
-        ranked = F.broadcast(ranked)
+    ranked = _all_values(values, value, rank) if n is None else _top_values(values, value, rank, n)
     return df.join(ranked, value, "inner")

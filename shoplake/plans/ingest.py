@@ -20,6 +20,7 @@ from shoplake.sources.tables import (
     INVENTORY,
     PRODUCTS,
     PRODUCTS_DISCOUNT,
+    SPECS,
     WAREHOUSE_TABLES,
 )
 from shoplake.sources.warehouse import Warehouse, read_table
@@ -96,6 +97,59 @@ def cluster_tables(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFram
     return _row_counts(spark, stored)
 
 
+# ---------------------------------------------------------------------------
+# Plain inserts
+
+
+def insert_rows(
+    spark: SparkSession,
+    wh: Warehouse,
+    table: str,
+    rows: DataFrame,
+    out_dir: str,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Appends ``rows`` to a copy of ``table`` stored in the new folder ``out_dir``.
+
+    ``rows`` may carry any subset of the table's columns; omitted columns are NULL. A missing key
+    is generated: from ``batch_id`` and the row's ``request_id`` when both are given (stable on
+    retry), otherwise a random UUID fixed by this single write. Rows violating the table's
+    NOT NULL or width rules (or repeating a stored key) are not appended; they go to
+    ``out_dir/_rejected`` with a reason. Returns the appended rows as stored.
+    """
+    spec = SPECS[table]
+    if batch_id is not None and "request_id" in rows.columns:
+        generated = request_key(table, batch_id, F.col("request_id"))
+    else:
+        generated = F.expr("uuid()")
+    key = F.col(spec.key) if spec.key in rows.columns else F.lit(None)
+    filled = rows.select(
+        F.coalesce(key.cast("string"), generated).alias(spec.key),
+        *[
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(spec.schema[c].dataType).alias(c)
+            for c in spec.columns[1:]
+        ],
+    )
+    nulls = _any([F.col(c).isNull() for c in spec.not_null])
+    long = _any([_longer(c, w) for c, w in spec.widths.items()])
+    stored_keys = wh.table(table).select(spec.key).distinct().withColumn("_stored", F.lit(True))
+    judged = filled.join(stored_keys, spec.key, "left").withColumn(
+        "_reason",
+        F.when(nulls, NULL_VALUE).when(long, TOO_LONG).when(F.col("_stored"), "duplicate_key"),
+    )
+    judged.write.parquet(f"{out_dir}/_judged")
+    judged = spark.read.parquet(f"{out_dir}/_judged")
+    judged.where(F.col("_reason").isNotNull()).select(
+        *spec.columns, F.col("_reason").alias("reason")
+    ).write.parquet(f"{out_dir}/_rejected")
+    wh.table(table).write.parquet(f"{out_dir}/{table}")
+    judged.where(F.col("_reason").isNull()).select(*spec.columns).write.mode("append").parquet(
+        f"{out_dir}/{table}"
+    )
+    stored = spark.read.schema(spec.schema).parquet(f"{out_dir}/{table}")
+    return stored.join(wh.table(table).select(spec.key), spec.key, "left_anti").select(*spec.columns)
+
+
 # ---------------------------------------------------------------------------
 # Couriers
 
@@ -118,12 +172,11 @@ def new_couriers(wh: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 def register_couriers(spark: SparkSession, wh: Warehouse, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Writes the courier table with the missing couriers appended to ``out_dir``; returns the new rows."""
-    added = new_couriers(wh, requests)
-    wh.couriers.write.parquet(out_dir)
-    added.write.mode("append").parquet(out_dir)
-    stored = spark.read.schema(COURIERS.schema).parquet(out_dir)
-    return stored.join(wh.couriers.select("courier_id"), "courier_id", "left_anti")
+    """Appends the missing couriers to a copy of the courier table in ``out_dir/couriers``.
+
+    Returns the new rows [courier_id, courier_name].
+    """
+    return insert_rows(spark, wh, "couriers", new_couriers(wh, requests), out_dir)
 
 
 # ---------------------------------------------------------------------------

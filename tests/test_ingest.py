@@ -54,9 +54,9 @@ def test_register_couriers_is_idempotent(spark, data_dir):
     con = duck(root)
     expected = {r[0] for r in con.sql(ingest.REGISTER_COURIERS_SQL).fetchall()}
     assert names == expected
-    ids = [r.courier_id for r in spark.read.parquet(f"{out}/first").collect()]
+    ids = [r.courier_id for r in spark.read.parquet(f"{out}/first/couriers").collect()]
     assert len(ids) == len(set(ids))
-    grown = wh.with_tables(couriers=spark.read.schema(SPECS["couriers"].schema).parquet(f"{out}/first"))
+    grown = wh.with_tables(couriers=spark.read.schema(SPECS["couriers"].schema).parquet(f"{out}/first/couriers"))
     assert ingest.new_couriers(grown, rq).count() == 0
 
 
@@ -100,3 +100,20 @@ def test_add_products_adds_four_linked_rows(spark):
     first_keys = sorted(r[0] for r in spark.read.parquet(f"{out}/run/products").select("product_id").collect())
     second_keys = sorted(r[0] for r in spark.read.parquet(f"{out}/retry/products").select("product_id").collect())
     assert first_keys == second_keys and again.count() == 2
+
+
+def test_insert_rows_fills_missing_columns_and_keys(spark, data_dir):
+    wh = Warehouse.load(spark, f"{data_dir}/sf0.001")
+    out = tempfile.mkdtemp(prefix="insert-")
+    # Three couriers by name only, as a plain multi-row insert would add them; one is too long.
+    rows = spark.createDataFrame([("JNT",), ("JNE",), ("T" * 51,)], "courier_name string")
+    added = ingest.insert_rows(spark, wh, "couriers", rows, f"{out}/run")
+    got = {r.courier_name: r.courier_id for r in added.collect()}
+    assert set(got) == {"JNT", "JNE"} and all(len(k) == 36 for k in got.values())
+    stored = spark.read.parquet(f"{out}/run/couriers")
+    assert stored.count() == wh.couriers.count() + 2
+    assert [r.reason for r in spark.read.parquet(f"{out}/run/_rejected").collect()] == ["too_long"]
+    keyed = spark.createDataFrame([(7, "Keyed")], "request_id bigint, courier_name string")
+    first = ingest.insert_rows(spark, wh, "couriers", keyed, f"{out}/k1", batch_id="b").first()
+    second = ingest.insert_rows(spark, wh, "couriers", keyed, f"{out}/k2", batch_id="b").first()
+    assert first == second
