@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import salted_join
 from shoplake.operators.sketches import frequent_items
 from shoplake.plans import reports
 from shoplake.settings import ensure_checkpoint_dir
@@ -88,8 +89,10 @@ def approx_best_sellers(
     names each); the summaries are checkpointed, and names whose estimate reaches three quarters
     of ``support`` are returned, so every name at ``support`` is present and none below half of it.
     """
-    named = wh.order_items.select("product_id", "quantity").join(
-        wh.products.select("product_id", "product_name"), "product_id"
+    named = salted_join(
+        wh.order_items.select("product_id", "quantity"),
+        wh.products.select("product_id", "product_name"),
+        "product_id",
     )
     ensure_checkpoint_dir(spark)
     summary = frequent_items(named, "product_name", "quantity", counters).checkpoint(eager=True)

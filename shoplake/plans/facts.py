@@ -2,7 +2,9 @@
 
 Dimensions are widened first (products with categories, orders with customers
 and addresses, one row per key), then the line table is joined to them once
-per key with left joins, so no line is lost or repeated.
+per key with left joins, so no line is lost or repeated. The joins on product
+and customer keys are salted, since one product or customer may carry a large
+share of the rows.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import discounted
+from shoplake.operators.joins import salted_join
 from shoplake.sources.warehouse import Warehouse
 
 FACT_COLUMNS = (
@@ -80,12 +83,9 @@ def order_line_facts(wh: Warehouse) -> DataFrame:
     customer_dim = wh.customers.select("customer_id", "customer_name", "address_id").join(
         wh.customers_address.select("address_id", "city", "province"), "address_id", "left"
     ).drop("address_id")
-    order_dim = wh.shop_orders.join(customer_dim, "customer_id", "left")
-    return (
-        wh.order_items.join(order_dim, "order_id", "left")
-        .join(product_dim, "product_id", "left")
-        .select(*FACT_COLUMNS)
-    )
+    order_dim = salted_join(wh.shop_orders, customer_dim, "customer_id", "left")
+    lines = wh.order_items.join(order_dim, "order_id", "left")
+    return salted_join(lines, product_dim, "product_id", "left").select(*FACT_COLUMNS)
 
 
 ORDER_LINE_FACTS_SQL = """

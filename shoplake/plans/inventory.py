@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import salted_join
 from shoplake.operators.stock import apply_moves
 from shoplake.plans import reports
 from shoplake.sources.tables import INVENTORY
@@ -25,11 +26,11 @@ def stock_moves(wh: Warehouse, items: DataFrame | None = None) -> DataFrame:
     """Order lines keyed by stock row: [inventory_id, order_date, order_item_id, quantity]."""
     items = wh.order_items if items is None else items
     products = wh.products.select("product_id", "inventory_id").where(F.col("inventory_id").isNotNull())
-    return (
-        items.select("order_item_id", "order_id", "product_id", "quantity")
-        .join(products, "product_id")
-        .join(wh.shop_orders.select("order_id", "order_date"), "order_id", "left")
-        .select("inventory_id", "order_date", "order_item_id", "quantity")
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity").join(
+        wh.shop_orders.select("order_id", "order_date"), "order_id", "left"
+    )
+    return salted_join(lines, products, "product_id").select(
+        "inventory_id", "order_date", "order_item_id", "quantity"
     )
 
 

@@ -3,7 +3,9 @@
 One request names a customer, a product and a courier and asks for one order,
 one shipment and one priced line. Names are looked up exactly as stored;
 each lookup table is first reduced to one row per name (with its match count),
-so requests never fan out and a popular product name is a single join row.
+so requests never fan out, and the joins on customer and product names are
+salted because a popular product or busy customer may be named by a large
+share of the requests.
 
 A request is accepted or rejected whole; the first reason that applies wins:
 ``ambiguous_customer``, ``ambiguous_courier``, ``ambiguous_product``,
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.keys import request_key
 from shoplake.functions.money import line_total
+from shoplake.operators.joins import salted_join
 from shoplake.operators.stock import apply_moves
 from shoplake.plans import reports
 from shoplake.sources.tables import ORDER_ITEMS, SHIPMENTS, SHOP_ORDERS
@@ -79,10 +82,10 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
     discounts = wh.products_discount.select(
         F.col("discount_id").alias("_discount_id"), "discount_percent"
     ).dropDuplicates(["_discount_id"])
+    with_customers = salted_join(requests, customers, "customer_name", "left")
+    with_couriers = with_customers.join(couriers, "courier_name", "left")
     resolved = (
-        requests.join(customers, "customer_name", "left")
-        .join(couriers, "courier_name", "left")
-        .join(products, "product_name", "left")
+        salted_join(with_couriers, products, "product_name", "left")
         .withColumns(
             {
                 "customer_matches": F.coalesce("customer_matches", F.lit(0)),

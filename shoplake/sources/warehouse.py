@@ -7,7 +7,8 @@ types whatever the files carry.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,34 +32,45 @@ def read_table(spark: SparkSession, root: str, table: str, layout: str = DEFAULT
     return spark.read.schema(spec.schema).parquet(table_path(root, table, layout))
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    categories: DataFrame
-    products: DataFrame
-    inventory: DataFrame
-    products_discount: DataFrame
-    customers: DataFrame
-    customers_address: DataFrame
-    couriers: DataFrame
-    shop_orders: DataFrame
-    shipments: DataFrame
-    order_items: DataFrame
+    """The ten warehouse tables, one DataFrame each (``wh.products``, ``wh.order_items``, ...).
+
+    Tables given as DataFrames are used as they are; tables loaded from a folder are read on
+    first use, so a job only lists and plans the files it needs.
+    """
+
+    TABLES = tuple(s.name for s in WAREHOUSE_TABLES)
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(self.TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._sources = dict(tables)
+        self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> Warehouse:
-        """Loads the ten tables found under ``root`` (one Parquet dataset per table)."""
-        return cls(**{s.name: read_table(spark, root, s.name, layout) for s in WAREHOUSE_TABLES})
+        """Tables found under ``root`` (one Parquet dataset per table), read when first used."""
+        return cls(**{n: partial(read_table, spark, root, n, layout) for n in cls.TABLES})
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.TABLES:
+            raise AttributeError(name)
+        return self.table(name)
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
-        return replace(self, **tables)
+        return Warehouse(**{**self._sources, **tables})
 
     def register_views(self, prefix: str = "") -> None:
         """Registers every table as a temporary view for SQL users."""
-        for spec in WAREHOUSE_TABLES:
-            self.table(spec.name).createOrReplaceTempView(prefix + spec.name)
+        for name in self.TABLES:
+            self.table(name).createOrReplaceTempView(prefix + name)
 
 
 def read_order_requests(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
