@@ -141,6 +141,14 @@ def best_product_per_city(spark: SparkSession, root: str) -> DataFrame:
     return reports.best_product_per_city(_wh(spark, root))
 
 
+def shipment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return reports.shipment_lead_times(_wh(spark, root))
+
+
+def discount_usage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.discount_usage(_wh(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Exports and data quality
 

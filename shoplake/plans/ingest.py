@@ -121,7 +121,7 @@ def insert_rows(
     if batch_id is not None and "request_id" in rows.columns:
         generated = request_key(table, batch_id, F.col("request_id"))
     else:
-        generated = F.expr("uuid()")
+        generated = F.uuid()
     key = F.col(spec.key) if spec.key in rows.columns else F.lit(None)
     filled = rows.select(
         F.coalesce(key.cast("string"), generated).alias(spec.key),
