@@ -77,7 +77,7 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
     )
     products = wh.products.groupBy("product_name").agg(
         F.count("*").alias("product_matches"),
-        F.min(F.struct("product_id", "discount_id", "price")).alias("_product"),
+        F.min(F.struct("product_id", "discount_id", "price", "inventory_id")).alias("_product"),
     )
     discounts = wh.products_discount.select(
         F.col("discount_id").alias("_discount_id"), "discount_percent"
@@ -100,6 +100,7 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
                 "product_id": _single("product_matches", F.col("_product.product_id")),
                 "discount_id": _single("product_matches", F.col("_product.discount_id")),
                 "unit_price": _single("product_matches", F.col("_product.price")),
+                "inventory_id": _single("product_matches", F.col("_product.inventory_id")),
             }
         )
         .drop("_customer", "_courier", "_product")
@@ -228,21 +229,21 @@ REJECT_REASON_SUMMARY_SQL = _LOOKUPS_SQL + "SELECT outcome, COUNT(*) AS requests
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
-    """The new order line of every accepted request: [request_id, product_id, quantity, price]."""
+    """The new order line of every accepted request: [request_id, product_id, inventory_id, quantity, price]."""
     return judged.where(F.col("outcome") == ACCEPTED).select(
-        "request_id", "product_id", "quantity", F.col("line_total").alias("price")
+        "request_id", "product_id", "inventory_id", "quantity", F.col("line_total").alias("price")
     )
 
 
 def stock_after_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Stock snapshot after the new ``lines`` apply one at a time in request_id order."""
-    moves = lines.join(
-        wh.products.select("product_id", "inventory_id").where(F.col("inventory_id").isNotNull()),
-        "product_id",
-    )
+    """Stock snapshot after the new ``lines`` apply one at a time in request_id order.
+
+    Each line carries its product's ``inventory_id`` from the lookup, so no further join with
+    the products is needed; lines whose stock row does not exist change nothing.
+    """
     return apply_moves(
         wh.inventory,
-        moves,
+        lines.where(F.col("inventory_id").isNotNull()),
         key="inventory_id",
         level="stock_quantity",
         order_by=[F.col("request_id")],
