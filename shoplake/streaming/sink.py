@@ -7,6 +7,11 @@ is invisible and a retried batch (same epoch, new attempt) is counted once.
 A batch whose marker already exists is skipped. Spark's checkpoint records
 which input files each epoch covered, so a restart neither skips nor repeats
 input. Nothing is ever overwritten or removed.
+
+Tables of mergeable partials (sums, maxima) can be compacted: the committed
+partials up to an epoch are merged into a snapshot with its own marker, and
+readers take the newest snapshot plus the partials after it, so reading the
+current totals does not slow down as epochs accumulate.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 BatchFn = Callable[[DataFrame], dict[str, DataFrame]]
+MergeFn = Callable[[DataFrame], DataFrame]
 
 
 class EpochSink:
@@ -64,20 +70,60 @@ class EpochSink:
             # Another attempt of this epoch committed first; its output stands.
             pass
 
+    def _empty(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
+
+    def _latest_snapshot(self, spark: SparkSession, table: str, schema: T.StructType) -> tuple[int, DataFrame | None]:
+        try:
+            done = spark.read.schema("attempt string, upto long").json(f"{self.root}/_snapshots/{table}/_done")
+        except AnalysisException:
+            return -1, None
+        newest = done.orderBy(F.col("upto").desc()).first()
+        if newest is None:
+            return -1, None
+        path = f"{self.root}/_snapshots/{table}/upto={newest.upto}/attempt={newest.attempt}"
+        return newest.upto, spark.read.schema(schema).parquet(path)
+
     def read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        """Committed rows of ``table`` with their ``epoch``."""
+        """Committed rows of ``table`` with their ``epoch`` (a snapshot's rows carry its last epoch)."""
         full = T.StructType(
             list(schema.fields)
             + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
         )
+        upto, snapshot = self._latest_snapshot(spark, table, schema)
         commits = self._commits(spark)
         if commits is None:
-            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
+            return self._empty(spark, schema)
         try:
             data = spark.read.schema(full).parquet(f"{self.root}/{table}")
         except AnalysisException:
-            return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
-        return data.join(commits, ["epoch", "attempt"], "left_semi").drop("attempt")
+            data = None
+        rows = self._empty(spark, schema)
+        if data is not None:
+            rows = (
+                data.where(F.col("epoch") > upto)
+                .join(commits.where(F.col("epoch") > upto), ["epoch", "attempt"], "left_semi")
+                .drop("attempt")
+            )
+        if snapshot is not None:
+            rows = snapshot.withColumn("epoch", F.lit(upto).cast("long")).unionByName(rows)
+        return rows
+
+    def compact(self, spark: SparkSession, table: str, schema: T.StructType, merge: MergeFn, upto: int) -> None:
+        """Merges the committed partials of ``table`` up to epoch ``upto`` into a snapshot."""
+        current, _ = self._latest_snapshot(spark, table, schema)
+        if upto <= current:
+            return
+        merged = merge(self.read(spark, table, schema).where(F.col("epoch") <= upto).drop("epoch"))
+        attempt = f"a{uuid.uuid4().hex}"
+        merged.select(*schema.fieldNames()).write.parquet(
+            f"{self.root}/_snapshots/{table}/upto={upto}/attempt={attempt}"
+        )
+        marker = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+        try:
+            marker.write.json(f"{self.root}/_snapshots/{table}/_done/upto={upto}")
+        except AnalysisException:
+            pass
 
 
 def run_batches(
@@ -87,22 +133,27 @@ def run_batches(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    compactions: dict[str, tuple[T.StructType, MergeFn]] | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Starts ``source`` (a streaming DataFrame) writing ``batch_fn``'s tables through ``sink``.
 
     With ``available_now`` the query processes everything present and stops; otherwise it keeps
-    running on ``processing_time`` triggers.
+    running on ``processing_time`` triggers. Tables named in ``compactions`` are compacted with
+    their merge function after every ``compact_every`` epochs.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if sink.committed(spark, epoch):
-            return
-        batch.persist()
-        try:
-            sink.write_batch(spark, epoch, batch_fn(batch))
-        finally:
-            batch.unpersist()
+        if not sink.committed(spark, epoch):
+            batch.persist()
+            try:
+                sink.write_batch(spark, epoch, batch_fn(batch))
+            finally:
+                batch.unpersist()
+        if compactions and (epoch + 1) % compact_every == 0:
+            for table, (schema, merge) in compactions.items():
+                sink.compact(spark, table, schema, merge, epoch)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", sink.checkpoint)
     if available_now:
