@@ -133,17 +133,17 @@ def insert_rows(
     nulls = _any([F.col(c).isNull() for c in spec.not_null])
     long = _any([_longer(c, w) for c, w in spec.widths.items()])
     stored_keys = wh.table(table).select(spec.key).distinct().withColumn("_stored", F.lit(True))
-    judged = filled.join(stored_keys, spec.key, "left").withColumn(
+    assessed = filled.join(stored_keys, spec.key, "left").withColumn(
         "_reason",
         F.when(nulls, NULL_VALUE).when(long, TOO_LONG).when(F.col("_stored"), "duplicate_key"),
     )
-    judged.write.parquet(f"{out_dir}/_judged")
-    judged = spark.read.parquet(f"{out_dir}/_judged")
-    judged.where(F.col("_reason").isNotNull()).select(
+    assessed.write.parquet(f"{out_dir}/_assessed")
+    assessed = spark.read.parquet(f"{out_dir}/_assessed")
+    assessed.where(F.col("_reason").isNotNull()).select(
         *spec.columns, F.col("_reason").alias("reason")
     ).write.parquet(f"{out_dir}/_rejected")
     wh.table(table).write.parquet(f"{out_dir}/{table}")
-    judged.where(F.col("_reason").isNull()).select(*spec.columns).write.mode("append").parquet(
+    assessed.where(F.col("_reason").isNull()).select(*spec.columns).write.mode("append").parquet(
         f"{out_dir}/{table}"
     )
     stored = spark.read.schema(spec.schema).parquet(f"{out_dir}/{table}")
@@ -191,7 +191,7 @@ def customer_request_status(requests: DataFrame) -> Column:
     return F.when(nulls, NULL_VALUE).when(long, TOO_LONG).otherwise(ACCEPTED)
 
 
-def judge_customer_requests(requests: DataFrame, batch_id: str) -> DataFrame:
+def assess_customer_requests(requests: DataFrame, batch_id: str) -> DataFrame:
     """Adds ``status`` and the new customer and address keys to every sign-up request."""
     rid = F.col("request_id")
     return requests.withColumns(
@@ -203,12 +203,12 @@ def judge_customer_requests(requests: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def write_customer_rows(judged: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Writes customers, addresses and rejects of judged sign-up requests below ``out_dir``."""
-    accepted = judged.where(F.col("status") == ACCEPTED)
+def write_customer_rows(assessed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Writes customers, addresses and rejects of assessed sign-up requests below ``out_dir``."""
+    accepted = assessed.where(F.col("status") == ACCEPTED)
     accepted.select(*CUSTOMERS.columns).write.mode(mode).parquet(f"{out_dir}/customers")
     accepted.select(*CUSTOMERS_ADDRESS.columns).write.mode(mode).parquet(f"{out_dir}/customers_address")
-    judged.where(F.col("status") != ACCEPTED).select(
+    assessed.where(F.col("status") != ACCEPTED).select(
         "request_id", F.col("status").alias("reason")
     ).write.mode(mode).parquet(f"{out_dir}/rejects")
 
@@ -219,10 +219,10 @@ def add_customers(spark: SparkSession, requests: DataFrame, batch_id: str, out_d
     Writes ``customers``, ``customers_address`` and ``rejects`` below ``out_dir`` and returns
     [request_id, status] for every request.
     """
-    judge_customer_requests(requests, batch_id).write.parquet(f"{out_dir}/judged")
-    judged = spark.read.parquet(f"{out_dir}/judged")
-    write_customer_rows(judged, out_dir)
-    return judged.select("request_id", "status")
+    assess_customer_requests(requests, batch_id).write.parquet(f"{out_dir}/assessed")
+    assessed = spark.read.parquet(f"{out_dir}/assessed")
+    write_customer_rows(assessed, out_dir)
+    return assessed.select("request_id", "status")
 
 
 # ---------------------------------------------------------------------------
@@ -254,7 +254,7 @@ def add_products(spark: SparkSession, requests: DataFrame, batch_id: str, out_di
     by joining the four new tables on their new keys.
     """
     rid = F.col("request_id")
-    judged = requests.withColumns(
+    assessed = requests.withColumns(
         {
             "status": product_request_status(requests),
             "category_id": request_key("category", batch_id, rid),
@@ -264,12 +264,12 @@ def add_products(spark: SparkSession, requests: DataFrame, batch_id: str, out_di
             "stock_quantity": F.col("quantity"),
         }
     )
-    judged.write.parquet(f"{out_dir}/judged")
-    judged = spark.read.parquet(f"{out_dir}/judged")
-    accepted = judged.where(F.col("status") == ACCEPTED)
+    assessed.write.parquet(f"{out_dir}/assessed")
+    assessed = spark.read.parquet(f"{out_dir}/assessed")
+    accepted = assessed.where(F.col("status") == ACCEPTED)
     for spec in (CATEGORIES, INVENTORY, PRODUCTS, PRODUCTS_DISCOUNT):
         accepted.select(*spec.columns).write.parquet(f"{out_dir}/{spec.name}")
-    judged.where(F.col("status") != ACCEPTED).select(
+    assessed.where(F.col("status") != ACCEPTED).select(
         "request_id", F.col("status").alias("reason")
     ).write.parquet(f"{out_dir}/rejects")
 

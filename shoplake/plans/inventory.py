@@ -1,4 +1,4 @@
-"""Stock after order lines: the insert trigger's effect, applied to whole tables.
+"""Stock after order lines: every line lowers its product's stock, applied to whole tables.
 
 Lines reach a stock row through their product's ``inventory_id``. They apply
 one at a time with a floor of zero, taken by ascending order date of their

@@ -135,7 +135,7 @@ d AS (
          TRY_CAST(CAST(r.quantity AS DECIMAL(38,0)) * r.unit_price * (100 - pd.discount_percent) * 0.01
                   AS DECIMAL(18,2)) AS line_total
   FROM r LEFT JOIN products_discount pd ON r.discount_id = pd.discount_id),
-judged AS (
+assessed AS (
   SELECT d.*, CASE
     WHEN customer_matches > 1 THEN 'ambiguous_customer'
     WHEN courier_matches > 1 THEN 'ambiguous_courier'
@@ -170,7 +170,7 @@ def price_order_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
 PRICE_ORDER_REQUESTS_SQL = _LOOKUPS_SQL + "SELECT request_id, line_total FROM d"
 
 
-def judge(wh: Warehouse, requests: DataFrame) -> DataFrame:
+def assess(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Resolves and prices every request and adds ``outcome``: 'accepted' or the reject reason."""
     priced = price(resolve(wh, requests))
     c = F.col
@@ -193,10 +193,10 @@ def judge(wh: Warehouse, requests: DataFrame) -> DataFrame:
     return priced.withColumn("outcome", outcome)
 
 
-def with_new_keys(judged: DataFrame, batch_id: str) -> DataFrame:
+def with_new_keys(assessed: DataFrame, batch_id: str) -> DataFrame:
     """Adds the order, shipment, line and tracking keys an accepted request creates."""
     rid = F.col("request_id")
-    return judged.withColumns(
+    return assessed.withColumns(
         {
             "order_id": request_key("order", batch_id, rid),
             "shipment_id": request_key("shipment", batch_id, rid),
@@ -209,28 +209,28 @@ def with_new_keys(judged: DataFrame, batch_id: str) -> DataFrame:
 def order_request_rejects(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """[request_id, reason] of every rejected request."""
     return (
-        judge(wh, requests)
+        assess(wh, requests)
         .where(F.col("outcome") != ACCEPTED)
         .select("request_id", F.col("outcome").alias("reason"))
     )
 
 
 ORDER_REQUEST_REJECTS_SQL = (
-    _LOOKUPS_SQL + "SELECT request_id, outcome AS reason FROM judged WHERE outcome <> 'accepted'"
+    _LOOKUPS_SQL + "SELECT request_id, outcome AS reason FROM assessed WHERE outcome <> 'accepted'"
 )
 
 
 def reject_reason_summary(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Number of requests per outcome ('accepted' or a reject reason)."""
-    return judge(wh, requests).groupBy("outcome").agg(F.count("*").alias("requests"))
+    return assess(wh, requests).groupBy("outcome").agg(F.count("*").alias("requests"))
 
 
-REJECT_REASON_SUMMARY_SQL = _LOOKUPS_SQL + "SELECT outcome, COUNT(*) AS requests FROM judged GROUP BY 1"
+REJECT_REASON_SUMMARY_SQL = _LOOKUPS_SQL + "SELECT outcome, COUNT(*) AS requests FROM assessed GROUP BY 1"
 
 
-def accepted_lines(judged: DataFrame) -> DataFrame:
+def accepted_lines(assessed: DataFrame) -> DataFrame:
     """The new order line of every accepted request: [request_id, product_id, inventory_id, quantity, price]."""
-    return judged.where(F.col("outcome") == ACCEPTED).select(
+    return assessed.where(F.col("outcome") == ACCEPTED).select(
         "request_id", "product_id", "inventory_id", "quantity", F.col("line_total").alias("price")
     )
 
@@ -253,12 +253,12 @@ def stock_after_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 def stock_after_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Stock snapshot after placing every request (only the accepted requests' lines apply)."""
-    return stock_after_lines(wh, accepted_lines(judge(wh, requests)))
+    return stock_after_lines(wh, accepted_lines(assess(wh, requests)))
 
 
 def product_revenue_after_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Revenue per product name over the existing lines plus one new line per accepted request."""
-    new_lines = accepted_lines(judge(wh, requests)).select("product_id", "quantity", "price")
+    new_lines = accepted_lines(assess(wh, requests)).select("product_id", "quantity", "price")
     items = wh.order_items.select("product_id", "quantity", "price").unionByName(new_lines)
     return reports.product_revenue(wh, items)
 
@@ -267,7 +267,7 @@ PRODUCT_REVENUE_AFTER_REQUESTS_SQL = (
     _LOOKUPS_SQL
     + """, lines AS (
   SELECT product_id, quantity, price FROM order_items
-  UNION ALL SELECT product_id, quantity, line_total FROM judged WHERE outcome = 'accepted')
+  UNION ALL SELECT product_id, quantity, line_total FROM assessed WHERE outcome = 'accepted')
 SELECT p.product_name, SUM(l.quantity) AS total_quantity_sold, SUM(l.price) AS total_revenue
 FROM products p JOIN lines l ON p.product_id = l.product_id
 GROUP BY p.product_name"""
@@ -279,20 +279,20 @@ def place_orders(
 ) -> DataFrame:
     """Places a batch of requests and stores everything it writes under ``out_dir``.
 
-    Writes, each to its own folder: the judged requests (written once, then every other output
+    Writes, each to its own folder: the assessed requests (written once, then every other output
     reads them back, so lookups run once), the new ``shop_orders``, ``shipments`` and
     ``order_items`` rows, the ``rejects`` with their reason, and the new ``inventory`` snapshot
     with the accepted lines applied in request_id order. Keys derive from ``batch_id`` and the
     request id, so retrying a batch reproduces them. Returns the accepted requests as stored.
     """
-    with_new_keys(judge(wh, requests), batch_id).write.parquet(f"{out_dir}/judged")
-    judged = spark.read.parquet(f"{out_dir}/judged")
-    accepted = judged.where(F.col("outcome") == ACCEPTED)
+    with_new_keys(assess(wh, requests), batch_id).write.parquet(f"{out_dir}/assessed")
+    assessed = spark.read.parquet(f"{out_dir}/assessed")
+    accepted = assessed.where(F.col("outcome") == ACCEPTED)
     write_order_rows(accepted, out_dir)
-    judged.where(F.col("outcome") != ACCEPTED).select(
+    assessed.where(F.col("outcome") != ACCEPTED).select(
         "request_id", F.col("outcome").alias("reason")
     ).write.parquet(f"{out_dir}/rejects")
-    stock_after_lines(wh, accepted_lines(judged)).write.parquet(f"{out_dir}/inventory")
+    stock_after_lines(wh, accepted_lines(assessed)).write.parquet(f"{out_dir}/inventory")
     return accepted.select(*PLACED_COLUMNS)
 
 

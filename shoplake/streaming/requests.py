@@ -1,6 +1,6 @@
 """Continuous order placement and customer sign-up from request streams.
 
-Every request is judged on its own against the static lookup tables, exactly
+Every request is assessed on its own against the static lookup tables, exactly
 as in a batch, so repeated submissions are each placed. Each micro-batch's
 orders, shipments, lines,
 customers, addresses, rejects and outcomes are committed together through an
@@ -41,16 +41,16 @@ def stream_place_orders(
     """Places streamed order requests: orders, shipments, lines, rejects and outcomes per batch."""
 
     def batch(b: DataFrame) -> dict[str, DataFrame]:
-        judged = ordering.with_new_keys(ordering.judge(wh, b), batch_id)
-        accepted = judged.where(F.col("outcome") == ordering.ACCEPTED)
+        assessed = ordering.with_new_keys(ordering.assess(wh, b), batch_id)
+        accepted = assessed.where(F.col("outcome") == ordering.ACCEPTED)
         return {
             "shop_orders": accepted.select(*SHOP_ORDERS.columns),
             "shipments": accepted.select(*SHIPMENTS.columns),
             "order_items": accepted.withColumn("price", F.col("line_total")).select(*ORDER_ITEMS.columns),
-            "rejects": judged.where(F.col("outcome") != ordering.ACCEPTED).select(
+            "rejects": assessed.where(F.col("outcome") != ordering.ACCEPTED).select(
                 "request_id", F.col("outcome").alias("reason")
             ),
-            "outcomes": judged.select("request_id", "outcome"),
+            "outcomes": assessed.select("request_id", "outcome"),
         }
 
     _wait(run_batches(requests, batch, sink, available_now=available_now), available_now)
@@ -71,15 +71,15 @@ def stream_add_customers(requests: DataFrame, sink: EpochSink, batch_id: str, av
     """Adds streamed sign-up requests: customers, addresses, rejects and statuses per batch."""
 
     def batch(b: DataFrame) -> dict[str, DataFrame]:
-        judged = ingest.judge_customer_requests(b, batch_id)
-        accepted = judged.where(F.col("status") == ingest.ACCEPTED)
+        assessed = ingest.assess_customer_requests(b, batch_id)
+        accepted = assessed.where(F.col("status") == ingest.ACCEPTED)
         return {
             "customers": accepted.select(*CUSTOMERS.columns),
             "customers_address": accepted.select(*CUSTOMERS_ADDRESS.columns),
-            "rejects": judged.where(F.col("status") != ingest.ACCEPTED).select(
+            "rejects": assessed.where(F.col("status") != ingest.ACCEPTED).select(
                 "request_id", F.col("status").alias("reason")
             ),
-            "statuses": judged.select("request_id", "status"),
+            "statuses": assessed.select("request_id", "status"),
         }
 
     _wait(run_batches(requests, batch, sink, available_now=available_now), available_now)

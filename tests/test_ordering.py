@@ -62,7 +62,7 @@ def requests(spark):
 
 
 def test_outcomes(golden, requests):
-    got = {r.request_id: r.outcome for r in O.judge(golden, requests).collect()}
+    got = {r.request_id: r.outcome for r in O.assess(golden, requests).collect()}
     assert got == OUTCOMES
 
 
@@ -133,6 +133,6 @@ def test_request_queries_match_sql(spark, data_dir, folder):
 def test_accepted_plus_rejected_is_everything(spark, data_dir):
     root = f"{data_dir}/odd"
     wh, rq = Warehouse.load(spark, root), read_order_requests(spark, root)
-    judged = O.judge(wh, rq)
-    assert judged.count() == rq.count()
-    assert judged.select("request_id").distinct().count() == rq.count()
+    assessed = O.assess(wh, rq)
+    assert assessed.count() == rq.count()
+    assert assessed.select("request_id").distinct().count() == rq.count()
