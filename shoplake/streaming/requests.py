@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.plans import ingest, ordering
+from shoplake.settings import ensure_checkpoint_dir
 from shoplake.sources.tables import (
     CUSTOMERS,
     CUSTOMERS_ADDRESS,
@@ -41,7 +42,10 @@ def stream_place_orders(
     """Places streamed order requests: orders, shipments, lines, rejects and outcomes per batch."""
 
     def batch(b: DataFrame) -> dict[str, DataFrame]:
-        assessed = ordering.with_new_keys(ordering.assess(wh, b), batch_id)
+        # Lookups run once per micro-batch; the assessed requests are checkpointed to the shared
+        # folder and every written table reads them from there.
+        ensure_checkpoint_dir(b.sparkSession)
+        assessed = ordering.with_new_keys(ordering.assess(wh, b), batch_id).checkpoint(eager=True)
         accepted = assessed.where(F.col("outcome") == ordering.ACCEPTED)
         return {
             "shop_orders": accepted.select(*SHOP_ORDERS.columns),
