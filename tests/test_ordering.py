@@ -136,3 +136,15 @@ def test_accepted_plus_rejected_is_everything(spark, data_dir):
     assessed = O.assess(wh, rq)
     assert assessed.count() == rq.count()
     assert assessed.select("request_id").distinct().count() == rq.count()
+
+
+def test_splitting_a_batch_changes_no_stock(spark, data_dir):
+    # Placing the requests in two batches, the second starting from the first's stock,
+    # ends with the same stock as placing them all at once.
+    root = f"{data_dir}/odd"
+    wh, rq = Warehouse.load(spark, root), read_order_requests(spark, root)
+    whole = {r.inventory_id: r.stock_quantity for r in O.stock_after_requests(wh, rq).collect()}
+    cut = rq.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY request_id)")).first()[0]
+    first = O.stock_after_requests(wh, rq.where(F.col("request_id") <= cut))
+    second = O.stock_after_requests(wh.with_tables(inventory=first), rq.where(F.col("request_id") > cut))
+    assert {r.inventory_id: r.stock_quantity for r in second.collect()} == whole
