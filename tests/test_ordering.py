@@ -148,3 +148,32 @@ def test_splitting_a_batch_changes_no_stock(spark, data_dir):
     first = O.stock_after_requests(wh, rq.where(F.col("request_id") <= cut))
     second = O.stock_after_requests(wh.with_tables(inventory=first), rq.where(F.col("request_id") > cut))
     assert {r.inventory_id: r.stock_quantity for r in second.collect()} == whole
+
+
+def test_placed_rows_and_stock_match_sql_and_a_loop(spark, data_dir):
+    root = f"{data_dir}/odd"
+    wh, rq, con = Warehouse.load(spark, root), read_order_requests(spark, root), duck(root)
+    out = tempfile.mkdtemp(prefix="placed-")
+    placed = O.place_orders(spark, wh, rq, "odd-batch", f"{out}/run")
+    values = placed.select(
+        "request_id", "customer_id", "courier_id", "product_id", "order_date", "shipment_date", "status",
+        "quantity", "line_total",
+    )
+    assert_same(
+        values,
+        con,
+        O._LOOKUPS_SQL
+        + """SELECT request_id, customer_id, courier_id, product_id, order_date, shipment_date, status,
+                    quantity, line_total FROM assessed WHERE outcome = 'accepted'""",
+    )
+    accepted = con.sql(
+        O._LOOKUPS_SQL
+        + """SELECT p.inventory_id, a.quantity FROM assessed a JOIN products p ON a.product_id = p.product_id
+             WHERE a.outcome = 'accepted' ORDER BY a.request_id"""
+    ).fetchall()
+    level = dict(con.sql("SELECT inventory_id, stock_quantity FROM inventory").fetchall())
+    for inv, q in accepted:
+        if inv in level:
+            level[inv] = max(0, level[inv] - q)
+    stored = {r.inventory_id: r.stock_quantity for r in spark.read.parquet(f"{out}/run/inventory").collect()}
+    assert stored == level
