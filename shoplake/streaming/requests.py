@@ -6,6 +6,8 @@ orders, shipments, lines,
 customers, addresses, rejects and outcomes are committed together through an
 :class:`~shoplake.streaming.sink.EpochSink`. Keys derive from the stream's
 batch id and the request id, so a retried micro-batch writes the same keys.
+Placed lines also lower stock: each micro-batch commits per-stock-row partials
+of its accepted lines, merged like the live stock levels of the line stream.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.operators.stock import level_after
 from shoplake.plans import ingest, ordering
 from shoplake.settings import ensure_checkpoint_dir
 from shoplake.sources.tables import (
@@ -24,10 +27,12 @@ from shoplake.sources.tables import (
     SHOP_ORDERS,
 )
 from shoplake.sources.warehouse import Warehouse
+from shoplake.streaming.aggregates import STOCK_PARTIALS
 from shoplake.streaming.sink import EpochSink, run_batches
 
 OUTCOMES = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType())])
 REJECTS = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reason", T.StringType())])
+STOCK_TABLE = "stock_partials"
 STATUSES = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())])
 
 
@@ -55,9 +60,43 @@ def stream_place_orders(
                 "request_id", F.col("outcome").alias("reason")
             ),
             "outcomes": assessed.select("request_id", "outcome"),
+            STOCK_TABLE: stock_partials(wh, accepted),
         }
 
-    _wait(run_batches(requests, batch, sink, available_now=available_now), available_now)
+    _wait(
+        run_batches(
+            requests,
+            batch,
+            sink,
+            available_now=available_now,
+            compactions={STOCK_TABLE: (STOCK_PARTIALS.schema, STOCK_PARTIALS.merge)},
+        ),
+        available_now,
+    )
+
+
+def stock_partials(wh: Warehouse, accepted: DataFrame) -> DataFrame:
+    """Per stock row: total quantity and least return of the accepted lines (rows that exist only)."""
+    lines = accepted.where(F.col("inventory_id").isNotNull())
+    return (
+        lines.groupBy("inventory_id")
+        .agg(
+            F.sum("quantity").cast("bigint").alias("total"),
+            F.max(F.when(F.col("quantity") < 0, F.col("quantity"))).cast("bigint").alias("least_return"),
+        )
+        .join(wh.inventory.select("inventory_id"), "inventory_id", "left_semi")
+    )
+
+
+def placed_stock_levels(spark: SparkSession, wh: Warehouse, sink: EpochSink) -> DataFrame:
+    """Current level of every stock row reached by a placed request (returns credited first)."""
+    summary = STOCK_PARTIALS.merge(sink.read(spark, STOCK_TABLE, STOCK_PARTIALS.schema).drop("epoch")).select(
+        "inventory_id", "total", F.greatest("least_return", "total").alias("peak")
+    )
+    return wh.inventory.join(summary, "inventory_id").select(
+        "inventory_id",
+        level_after(F.col("stock_quantity"), F.col("total"), F.col("peak")).cast("int").alias("stock_quantity"),
+    )
 
 
 def stream_order_request_rejects(
