@@ -20,7 +20,7 @@ DAY = dt.date(2024, 6, 1)
 SHIP = dt.date(2024, 6, 3)
 T0 = dt.datetime(2024, 6, 1, 9)
 
-# (request_id, customer, product, courier, quantity)
+# Made-up requests for the test: (request_id, customer, product, courier, quantity)
 BATCH = [
     (1, "Ada", "Saw", "Swift", 2),
     (2, "Ada", "Hammer", "Swift", 2),
