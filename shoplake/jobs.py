@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import approx, facts, ingest, inventory, ordering, quality, reports
 from shoplake.settings import run_folder
-from shoplake.sources.tables import ORDER_ITEMS, ORDER_REQUESTS_SCHEMA, CUSTOMER_REQUESTS_SCHEMA, SHIPMENTS, SHOP_ORDERS
+from shoplake.sources.tables import (
+    CUSTOMER_REQUESTS_SCHEMA,
+    ORDER_ITEMS,
+    ORDER_REQUESTS_SCHEMA,
+    SHIPMENTS,
+    SHOP_ORDERS,
+)
 from shoplake.sources.warehouse import Warehouse, read_customer_requests, read_order_requests
 from shoplake.streaming import aggregates, requests as request_streams
 from shoplake.streaming.sink import EpochSink, stream_table
