@@ -75,16 +75,22 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
     couriers = wh.couriers.groupBy("courier_name").agg(
         F.count("*").alias("courier_matches"), F.min("courier_id").alias("_courier")
     )
-    products = wh.products.groupBy("product_name").agg(
-        F.count("*").alias("product_matches"),
-        F.min(F.struct("product_id", "discount_id", "price", "inventory_id")).alias("_product"),
+    discounts = wh.products_discount.select("discount_id", "discount_percent").dropDuplicates(["discount_id"])
+    # The discount percent joins the products (a dimension-sized join) before products are
+    # reduced to one row per name, so requests need no row-level join on discount_id.
+    products = (
+        wh.products.join(discounts, "discount_id", "left")
+        .groupBy("product_name")
+        .agg(
+            F.count("*").alias("product_matches"),
+            F.min(F.struct("product_id", "discount_id", "price", "inventory_id", "discount_percent")).alias(
+                "_product"
+            ),
+        )
     )
-    discounts = wh.products_discount.select(
-        F.col("discount_id").alias("_discount_id"), "discount_percent"
-    ).dropDuplicates(["_discount_id"])
     with_customers = salted_join(requests, customers, "customer_name", "left")
     with_couriers = with_customers.join(couriers, "courier_name", "left")
-    resolved = (
+    return (
         salted_join(with_couriers, products, "product_name", "left")
         .withColumns(
             {
@@ -101,13 +107,11 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
                 "discount_id": _single("product_matches", F.col("_product.discount_id")),
                 "unit_price": _single("product_matches", F.col("_product.price")),
                 "inventory_id": _single("product_matches", F.col("_product.inventory_id")),
+                "discount_percent": _single("product_matches", F.col("_product.discount_percent")),
             }
         )
         .drop("_customer", "_courier", "_product")
     )
-    return resolved.join(
-        discounts, resolved["discount_id"] == discounts["_discount_id"], "left"
-    ).drop("_discount_id")
 
 
 def resolve_order_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
