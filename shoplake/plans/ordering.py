@@ -63,6 +63,10 @@ PLACED_COLUMNS = (
 )
 
 
+# Columns a request takes from the single product matching its product name.
+_PRODUCT_LOOKUP = ("product_id", "discount_id", "price", "inventory_id", "discount_percent")
+
+
 def _single(matches: str, value) -> F.Column:
     return F.when(F.col(matches) == 1, value)
 
@@ -83,9 +87,11 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(
             F.count("*").alias("product_matches"),
-            F.min(F.struct("product_id", "discount_id", "price", "inventory_id", "discount_percent")).alias(
-                "_product"
-            ),
+            # Used only when exactly one product has the name; each minimum is then its value.
+            *[
+                F.min(c).alias(f"_product_{c}")
+                for c in _PRODUCT_LOOKUP
+            ],
         )
     )
     with_customers = salted_join(requests, customers, "customer_name", "left")
@@ -103,14 +109,14 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
             {
                 "customer_id": _single("customer_matches", F.col("_customer")),
                 "courier_id": _single("courier_matches", F.col("_courier")),
-                "product_id": _single("product_matches", F.col("_product.product_id")),
-                "discount_id": _single("product_matches", F.col("_product.discount_id")),
-                "unit_price": _single("product_matches", F.col("_product.price")),
-                "inventory_id": _single("product_matches", F.col("_product.inventory_id")),
-                "discount_percent": _single("product_matches", F.col("_product.discount_percent")),
+                "product_id": _single("product_matches", F.col("_product_product_id")),
+                "discount_id": _single("product_matches", F.col("_product_discount_id")),
+                "unit_price": _single("product_matches", F.col("_product_price")),
+                "inventory_id": _single("product_matches", F.col("_product_inventory_id")),
+                "discount_percent": _single("product_matches", F.col("_product_discount_percent")),
             }
         )
-        .drop("_customer", "_courier", "_product")
+        .drop("_customer", "_courier", *[f"_product_{c}" for c in _PRODUCT_LOOKUP])
     )
 
 
