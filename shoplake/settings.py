@@ -53,4 +53,6 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Checkpointed per-micro-batch data is released by Spark once nothing refers to it.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
