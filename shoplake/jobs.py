@@ -338,7 +338,7 @@ def stream_inventory(spark: SparkSession, root: str) -> DataFrame:
 def stream_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     sink = _sink(spark, "stream_out_of_stock")
-    aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
+    aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink, alerts=True)
     return aggregates.live_out_of_stock(spark, wh, sink)
 
 
