@@ -24,7 +24,12 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m shoplake", description="Run one shoplake job.")
+    parser = argparse.ArgumentParser(
+        prog="python -m shoplake",
+        description="Run one shoplake job.",
+        epilog="jobs:\n" + "\n".join(f"  {n:36} {JOBS[n].__doc__}" for n in sorted(JOBS)),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root", help="folder with one Parquet dataset per table")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")

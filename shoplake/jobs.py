@@ -44,114 +44,142 @@ def _sink(spark: SparkSession, job: str) -> EpochSink:
 
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with its category name (NULL when the category is missing)."""
     return reports.product_catalog(_wh(spark, root))
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and sales per product name, zero for names never sold."""
     return reports.product_sales(_wh(spark, root))
 
 
 def product_sales_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and sales per product record, namesakes kept apart."""
     return reports.product_sales_by_id(_wh(spark, root))
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per sold product name, highest revenue first."""
     return reports.product_revenue(_wh(spark, root))
 
 
 def customer_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of orders per customer name, for names with orders."""
     return reports.customer_order_counts(_wh(spark, root))
 
 
 def customer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer name, zero for names without order lines."""
     return reports.customer_revenue(_wh(spark, root))
 
 
 def customer_revenue_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer record, zero when it has no lines."""
     return reports.customer_revenue_by_id(_wh(spark, root))
 
 
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records that placed no order."""
     return reports.customers_without_orders(_wh(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
+    """Category names at the n highest sales totals (default 1), ties kept."""
     return reports.top_categories(_wh(spark, root), n)
 
 
 def category_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and dense rank of every category name that sold anything."""
     return reports.category_sales_ranking(_wh(spark, root))
 
 
 def category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per category name and month, line price times quantity as originally defined."""
     return reports.category_monthly_sales(_wh(spark, root))
 
 
 def category_monthly_sales_reconciled(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per category name and month, summing line prices once."""
     return reports.category_monthly_sales_reconciled(_wh(spark, root))
 
 
 def out_of_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock row shows zero units."""
     return reports.out_of_stock(_wh(spark, root))
 
 
 def stock_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's remaining stock valued at its exact discounted unit price."""
     return reports.stock_value_report(_wh(spark, root))
 
 
 def unsold_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product records that appear on no order line."""
     return reports.unsold_products(_wh(spark, root))
 
 
 def stock_check(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per product name and stock level, lowest stock first."""
     return reports.stock_check(_wh(spark, root))
 
 
 def best_sellers(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Product names at the n highest distinct unit totals (default 3), ties kept."""
     return reports.best_sellers(_wh(spark, root), n)
 
 
 def potential_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sales so far plus remaining stock at the discounted price, per product row."""
     return reports.potential_revenue(_wh(spark, root))
 
 
 def monthly_sales(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sales per month of the calendar year of as_of (default today)."""
     return reports.monthly_sales(_wh(spark, root), as_of)
 
 
 def monthly_sales_all_years(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per calendar month over every year of orders."""
     return reports.monthly_sales_all_years(_wh(spark, root))
 
 
 def top_couriers(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
+    """Courier names used for the most shipments (n highest counts, default 1), ties kept."""
     return reports.top_couriers(_wh(spark, root), n)
 
 
 def courier_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment counts and dense rank of every courier name, most used first."""
     return reports.courier_ranking(_wh(spark, root))
 
 
 def orders_without_shipment(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that have no shipment record."""
     return reports.orders_without_shipment(_wh(spark, root))
 
 
 def city_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer city, NULL city a group of its own."""
     return reports.city_revenue(_wh(spark, root))
 
 
 def city_product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer city and product name."""
     return reports.city_product_revenue(_wh(spark, root))
 
 
 def best_product_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Top-revenue product name in each customer city, ties kept."""
     return reports.best_product_per_city(_wh(spark, root))
 
 
 def shipment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days from order to shipment per courier name."""
     return reports.shipment_lead_times(_wh(spark, root))
 
 
 def discount_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Products, units sold and revenue per discount name."""
     return reports.discount_usage(_wh(spark, root))
 
 
@@ -160,34 +188,42 @@ def discount_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the denormalized order-line fact table partitioned by order year; returns it."""
     return facts.write_order_line_facts(spark, _wh(spark, root), run_folder(spark, "order_line_facts"))
 
 
 def product_catalog_full(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog export with category, stock, discount and discounted unit price."""
     return facts.product_catalog_full(_wh(spark, root))
 
 
 def customer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer with contact data and address."""
     return facts.customer_directory(_wh(spark, root))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of every declared key, NOT NULL and width rule."""
     return quality.check_constraints(_wh(spark, root))
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Writes valid and quarantined rows of every table; returns the quarantined keys and reasons."""
     return quality.quarantine_invalid_rows(spark, _wh(spark, root), run_folder(spark, "quarantine"))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and dangling references for each implied parent-child link."""
     return quality.orphan_references(_wh(spark, root))
 
 
 def ambiguous_names(spark: SparkSession, root: str) -> DataFrame:
+    """Customer, product and courier names held by more than one row."""
     return quality.ambiguous_names(_wh(spark, root))
 
 
 def deduplicate_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the order lines with repeated exports removed; returns them."""
     return quality.deduplicate_order_items(spark, _wh(spark, root), run_folder(spark, "deduplicated_order_items"))
 
 
@@ -196,14 +232,17 @@ def deduplicate_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
+    """Loads the ten tables with their declared types into one database; returns row counts."""
     return ingest.load_warehouse(spark, root, run_folder(spark, "warehouse"), database)
 
 
 def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrites the indexed tables sorted on their lookup keys; returns row counts."""
     return ingest.cluster_tables(spark, _wh(spark, root), run_folder(spark, "clustered"))
 
 
 def register_couriers(spark: SparkSession, root: str) -> DataFrame:
+    """Appends couriers named in order requests but missing from the table; returns them."""
     wh = _wh(spark, root)
     return ingest.register_couriers(
         spark, wh, read_order_requests(spark, root), run_folder(spark, "couriers")
@@ -211,6 +250,7 @@ def register_couriers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_customers(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Adds one customer and address per valid sign-up request; returns each request's status."""
     return ingest.add_customers(
         spark, read_customer_requests(spark, root), batch_id or root, run_folder(spark, "add_customers")
     )
@@ -221,34 +261,41 @@ def add_customers(spark: SparkSession, root: str, batch_id: str | None = None) -
 
 
 def resolve_order_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Keys, unit price, percent and match counts of every order request."""
     return ordering.resolve_order_requests(_wh(spark, root), read_order_requests(spark, root))
 
 
 def price_order_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The priced line of every order request."""
     return ordering.price_order_requests(_wh(spark, root), read_order_requests(spark, root))
 
 
 def place_orders(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Places every order request, writing orders, shipments, lines, rejects and new stock; returns the placed rows."""
     return ordering.place_orders(
         spark, _wh(spark, root), read_order_requests(spark, root), batch_id or root, run_folder(spark, "place_orders")
     )
 
 
 def order_request_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the rejected order requests with their reason to a quarantine folder; returns them."""
     out = run_folder(spark, "order_request_rejects")
     ordering.order_request_rejects(_wh(spark, root), read_order_requests(spark, root)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of order requests per outcome."""
     return ordering.reject_reason_summary(_wh(spark, root), read_order_requests(spark, root))
 
 
 def stock_after_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Stock snapshot after the accepted requests' lines apply in request order."""
     return ordering.stock_after_requests(_wh(spark, root), read_order_requests(spark, root))
 
 
 def product_revenue_after_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product name including the accepted requests' new lines."""
     return ordering.product_revenue_after_requests(_wh(spark, root), read_order_requests(spark, root))
 
 
@@ -257,18 +304,22 @@ def product_revenue_after_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the stock snapshot after all order lines apply; returns it."""
     return inventory.write_inventory_snapshot(spark, _wh(spark, root), run_folder(spark, "inventory"))
 
 
 def oversold_stock_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stock rows whose ordered quantity exceeds the opening stock, with the shortfall."""
     return inventory.oversold_stock_rows(_wh(spark, root))
 
 
 def out_of_stock_after_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Products at zero stock once all order lines apply."""
     return inventory.out_of_stock_after_orders(_wh(spark, root))
 
 
 def potential_revenue_after_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Potential revenue with stock taken after all order lines apply."""
     return inventory.potential_revenue_after_orders(_wh(spark, root))
 
 
@@ -277,18 +328,22 @@ def potential_revenue_after_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate heavy-hitter product names by units sold."""
     return approx.approx_best_sellers(spark, _wh(spark, root))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct ordering customers per month."""
     return approx.approx_distinct_customers_by_month(_wh(spark, root))
 
 
 def approx_distinct_products_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct products bought per customer city."""
     return approx.approx_distinct_products_by_city(_wh(spark, root))
 
 
 def approx_customer_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of revenue per customer."""
     return approx.approx_customer_revenue_quantiles(_wh(spark, root))
 
 
@@ -297,30 +352,35 @@ def approx_customer_revenue_quantiles(spark: SparkSession, root: str) -> DataFra
 
 
 def stream_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the order lines into running units and sales per product name."""
     sink = _sink(spark, "stream_product_sales")
     aggregates.stream_product_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.product_sales_totals(spark, sink)
 
 
 def stream_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the order lines into running sales per calendar month."""
     sink = _sink(spark, "stream_monthly_sales")
     aggregates.stream_monthly_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.monthly_sales_totals(spark, sink)
 
 
 def stream_city_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the order lines into running revenue per customer city."""
     sink = _sink(spark, "stream_city_revenue")
     aggregates.stream_city_revenue(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.city_revenue_totals(spark, sink)
 
 
 def stream_top_couriers(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the shipments into a live leader board of courier names."""
     sink = _sink(spark, "stream_top_couriers")
     aggregates.stream_courier_counts(_wh(spark, root), _stream(spark, root, "shipments", SHIPMENTS.schema), sink)
     return aggregates.top_couriers_live(spark, sink)
 
 
 def stream_customer_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the orders into running order counts per customer name."""
     sink = _sink(spark, "stream_customer_order_counts")
     aggregates.stream_customer_order_counts(
         _wh(spark, root), _stream(spark, root, "shop_orders", SHOP_ORDERS.schema), sink
@@ -329,6 +389,7 @@ def stream_customer_order_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the order lines into live levels of the stock rows they reach."""
     wh = _wh(spark, root)
     sink = _sink(spark, "stream_inventory")
     aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
@@ -336,6 +397,7 @@ def stream_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the order lines, logging out-of-stock alerts; returns products now at zero."""
     wh = _wh(spark, root)
     sink = _sink(spark, "stream_out_of_stock")
     aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink, alerts=True)
@@ -343,6 +405,7 @@ def stream_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_request_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the order requests, quarantining rejects; returns them."""
     sink = _sink(spark, "stream_order_request_rejects")
     request_streams.stream_order_request_rejects(
         _wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), sink
@@ -351,6 +414,7 @@ def stream_order_request_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_place_orders(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Streams the order requests into orders, shipments, lines, rejects and stock; returns outcomes."""
     sink = _sink(spark, "stream_place_orders")
     request_streams.stream_place_orders(
         _wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), sink, batch_id or root
@@ -359,6 +423,7 @@ def stream_place_orders(spark: SparkSession, root: str, batch_id: str | None = N
 
 
 def stream_add_customers(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Streams the sign-up requests into customers and addresses; returns each status."""
     sink = _sink(spark, "stream_add_customers")
     request_streams.stream_add_customers(
         _stream(spark, root, "customer_requests", CUSTOMER_REQUESTS_SCHEMA), sink, batch_id or root
