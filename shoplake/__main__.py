@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
         epilog="jobs:\n" + "\n".join(f"  {n:36} {JOBS[n].__doc__}" for n in sorted(JOBS)),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("root", help="folder with one Parquet dataset per table")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
