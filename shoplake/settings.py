@@ -41,15 +41,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
-    """Session settings the jobs are designed for (adaptive execution, skew splitting, UTC)."""
+def recommended_conf(
+    largest_table_bytes: int = 100 * 2**40,
+    partition_bytes: int = 256 * 2**20,
+    shuffle_partitions: int | None = None,
+) -> dict[str, str]:
+    """Session settings the jobs are designed for.
+
+    Shuffles start with one partition per ``partition_bytes`` of the largest table (about
+    400,000 for 100 TiB of order lines) and adaptive execution coalesces the stages that shrink
+    after aggregation to the same target size; skewed join partitions are split.
+    """
+    partitions = shuffle_partitions or max(200, -(-largest_table_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
