@@ -203,14 +203,14 @@ def assess_customer_requests(requests: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def write_customer_rows(assessed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+def write_customer_rows(assessed: DataFrame, out_dir: str) -> None:
     """Writes customers, addresses and rejects of assessed sign-up requests below ``out_dir``."""
     accepted = assessed.where(F.col("status") == ACCEPTED)
-    accepted.select(*CUSTOMERS.columns).write.mode(mode).parquet(f"{out_dir}/customers")
-    accepted.select(*CUSTOMERS_ADDRESS.columns).write.mode(mode).parquet(f"{out_dir}/customers_address")
+    accepted.select(*CUSTOMERS.columns).write.parquet(f"{out_dir}/customers")
+    accepted.select(*CUSTOMERS_ADDRESS.columns).write.parquet(f"{out_dir}/customers_address")
     assessed.where(F.col("status") != ACCEPTED).select(
         "request_id", F.col("status").alias("reason")
-    ).write.mode(mode).parquet(f"{out_dir}/rejects")
+    ).write.parquet(f"{out_dir}/rejects")
 
 
 def add_customers(spark: SparkSession, requests: DataFrame, batch_id: str, out_dir: str) -> DataFrame:
