@@ -49,3 +49,16 @@ def test_scans_read_only_needed_columns(wh):
     text = plan(reports.product_sales(wh))
     assert "ReadSchema: struct<product_id:string,quantity:int,price:decimal(18,2)>" in text
     assert "ReadSchema: struct<product_id:string,product_name:string>" in text
+
+
+def test_stock_fold_sorts_lines_only_within_chunks(wh):
+    text = plan(inventory.apply_inventory(wh))
+    specs = [s for s in text.split("windowspecdefinition(")[1:]]
+    line_level = [s for s in specs if "_ord0" in s]
+    assert line_level and all("_chunk0" in s.split(",")[1] for s in line_level)
+
+
+def test_hot_key_joins_are_salted(spark, wh, data_dir):
+    assert "_salt" in plan(facts.order_line_facts(wh))
+    assert "_salt" in plan(inventory.apply_inventory(wh))
+    assert "_salt" in plan(ordering.resolve_order_requests(wh, read_order_requests(spark, f"{data_dir}/sf0.001")))
