@@ -71,12 +71,20 @@ def _single(matches: str, value) -> F.Column:
     return F.when(F.col(matches) == 1, value)
 
 
-def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """Adds the looked-up keys, unit price, percent and match counts to every request."""
-    customers = wh.customers.groupBy("customer_name").agg(
+def _name_key(col: str, collation: str | None) -> F.Column:
+    return F.collate(F.col(col), collation) if collation else F.col(col)
+
+
+def resolve(wh: Warehouse, requests: DataFrame, collation: str | None = None) -> DataFrame:
+    """Adds the looked-up keys, unit price, percent and match counts to every request.
+
+    Names match exactly by default. With a ``collation`` (e.g. ``'UTF8_LCASE_RTRIM'``, which
+    ignores case and trailing spaces) names are compared and counted under that collation.
+    """
+    customers = wh.customers.groupBy(_name_key("customer_name", collation).alias("_customer_key")).agg(
         F.count("*").alias("customer_matches"), F.min("customer_id").alias("_customer")
     )
-    couriers = wh.couriers.groupBy("courier_name").agg(
+    couriers = wh.couriers.groupBy(_name_key("courier_name", collation).alias("_courier_key")).agg(
         F.count("*").alias("courier_matches"), F.min("courier_id").alias("_courier")
     )
     discounts = wh.products_discount.select("discount_id", "discount_percent").dropDuplicates(["discount_id"])
@@ -84,20 +92,24 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
     # reduced to one row per name, so requests need no row-level join on discount_id.
     products = (
         wh.products.join(discounts, "discount_id", "left")
-        .groupBy("product_name")
+        .groupBy(_name_key("product_name", collation).alias("_product_key"))
         .agg(
             F.count("*").alias("product_matches"),
             # Used only when exactly one product has the name; each minimum is then its value.
-            *[
-                F.min(c).alias(f"_product_{c}")
-                for c in _PRODUCT_LOOKUP
-            ],
+            *[F.min(c).alias(f"_product_{c}") for c in _PRODUCT_LOOKUP],
         )
     )
-    with_customers = salted_join(requests, customers, "customer_name", "left")
-    with_couriers = with_customers.join(couriers, "courier_name", "left")
+    keyed = requests.withColumns(
+        {
+            "_customer_key": _name_key("customer_name", collation),
+            "_courier_key": _name_key("courier_name", collation),
+            "_product_key": _name_key("product_name", collation),
+        }
+    )
+    with_customers = salted_join(keyed, customers, "_customer_key", "left")
+    with_couriers = with_customers.join(couriers, "_courier_key", "left")
     return (
-        salted_join(with_couriers, products, "product_name", "left")
+        salted_join(with_couriers, products, "_product_key", "left")
         .withColumns(
             {
                 "customer_matches": F.coalesce("customer_matches", F.lit(0)),
@@ -116,13 +128,20 @@ def resolve(wh: Warehouse, requests: DataFrame) -> DataFrame:
                 "discount_percent": _single("product_matches", F.col("_product_discount_percent")),
             }
         )
-        .drop("_customer", "_courier", *[f"_product_{c}" for c in _PRODUCT_LOOKUP])
+        .drop(
+            "_customer_key",
+            "_courier_key",
+            "_product_key",
+            "_customer",
+            "_courier",
+            *[f"_product_{c}" for c in _PRODUCT_LOOKUP],
+        )
     )
 
 
-def resolve_order_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
+def resolve_order_requests(wh: Warehouse, requests: DataFrame, collation: str | None = None) -> DataFrame:
     """Keys, unit price, percent and match counts per request."""
-    return resolve(wh, requests).select(*RESOLVED_COLUMNS)
+    return resolve(wh, requests, collation).select(*RESOLVED_COLUMNS)
 
 
 _LOOKUPS_SQL = """
@@ -180,9 +199,9 @@ def price_order_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
 PRICE_ORDER_REQUESTS_SQL = _LOOKUPS_SQL + "SELECT request_id, line_total FROM d"
 
 
-def assess(wh: Warehouse, requests: DataFrame) -> DataFrame:
+def assess(wh: Warehouse, requests: DataFrame, collation: str | None = None) -> DataFrame:
     """Resolves and prices every request and adds ``outcome``: 'accepted' or the reject reason."""
-    priced = price(resolve(wh, requests))
+    priced = price(resolve(wh, requests, collation))
     c = F.col
     outcome = (
         F.when(c("customer_matches") > 1, "ambiguous_customer")

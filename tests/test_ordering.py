@@ -177,3 +177,14 @@ def test_placed_rows_and_stock_match_sql_and_a_loop(spark, data_dir):
             level[inv] = max(0, level[inv] - q)
     stored = {r.inventory_id: r.stock_quantity for r in spark.read.parquet(f"{out}/run/inventory").collect()}
     assert stored == level
+
+
+
+def test_collation_matches_names_ignoring_case_and_trailing_spaces(spark, golden):
+    rows = [(1, "ada ", "HAMMER", "swift", DAY, SHIP, "Pending", 1, T0)]
+    requests = spark.createDataFrame(rows, ORDER_REQUESTS_SCHEMA)
+    exact = O.resolve_order_requests(golden, requests).first()
+    assert (exact.customer_matches, exact.product_matches, exact.courier_matches) == (0, 0, 0)
+    loose = O.resolve_order_requests(golden, requests, collation="UTF8_LCASE_RTRIM").first()
+    assert (loose.customer_id, loose.product_id, loose.courier_id) == ("1", "1", "1")
+    assert loose.unit_price == Decimal("10.00")
