@@ -23,6 +23,7 @@ from shoplake.sources.tables import (
     SPECS,
     WAREHOUSE_TABLES,
 )
+from shoplake.plans import inventory
 from shoplake.sources.warehouse import Warehouse, read_table
 
 ACCEPTED = "accepted"
@@ -78,22 +79,28 @@ def load_warehouse(spark: SparkSession, root: str, out_dir: str, database: str =
     return _row_counts(spark, stored)
 
 
+def cluster_table(spark: SparkSession, df: DataFrame, keys: list[str], tiebreak: str, path: str) -> DataFrame:
+    """Rewrites ``df`` to the new folder ``path`` ordered on ``keys`` (then ``tiebreak``).
+
+    Rows are range-partitioned on the keys followed by ``tiebreak``, so a run of equal lookup
+    keys (e.g. a very popular product) is split across files instead of landing in one; Parquet
+    min/max statistics then let a filter on the leading key skip files and row groups.
+    """
+    order = [*keys, tiebreak]
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cluster_tables(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:
     """Rewrites every table that has lookup keys, ordered on those keys, under ``out_dir``.
 
-    Rows are range-partitioned on the keys followed by the table's first column, so a run of equal
-    lookup keys (e.g. a very popular product) is split across files instead of landing in one;
-    Parquet min/max statistics then let a filter on the leading key skip files and row groups.
     Returns [table_name, row_count] of the rewritten tables.
     """
-    stored = {}
-    for spec in WAREHOUSE_TABLES:
-        if not spec.sort_keys:
-            continue
-        order = [*spec.sort_keys, spec.key]
-        path = f"{out_dir}/{spec.name}"
-        wh.table(spec.name).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
-        stored[spec.name] = spark.read.schema(spec.schema).parquet(path)
+    stored = {
+        spec.name: cluster_table(spark, wh.table(spec.name), list(spec.sort_keys), spec.key, f"{out_dir}/{spec.name}")
+        for spec in WAREHOUSE_TABLES
+        if spec.sort_keys
+    }
     return _row_counts(spark, stored)
 
 
@@ -115,7 +122,8 @@ def insert_rows(
     is generated: from ``batch_id`` and the row's ``request_id`` when both are given (stable on
     retry), otherwise a random UUID fixed by this single write. Rows violating the table's
     NOT NULL or width rules (or repeating a stored key) are not appended; they go to
-    ``out_dir/_rejected`` with a reason. Returns the appended rows as stored.
+    ``out_dir/_rejected`` with a reason. Inserting order lines also stores the stock snapshot
+    after them in ``out_dir/inventory``. Returns the appended rows as stored.
     """
     spec = SPECS[table]
     if batch_id is not None and "request_id" in rows.columns:
@@ -147,7 +155,11 @@ def insert_rows(
         f"{out_dir}/{table}"
     )
     stored = spark.read.schema(spec.schema).parquet(f"{out_dir}/{table}")
-    return stored.join(wh.table(table).select(spec.key), spec.key, "left_anti").select(*spec.columns)
+    added = stored.join(wh.table(table).select(spec.key), spec.key, "left_anti").select(*spec.columns)
+    if table == "order_items":
+        # New order lines lower stock as they are inserted: the snapshot after them is stored too.
+        inventory.apply_inventory(wh, added).write.parquet(f"{out_dir}/inventory")
+    return added
 
 
 # ---------------------------------------------------------------------------

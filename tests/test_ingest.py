@@ -117,3 +117,19 @@ def test_insert_rows_fills_missing_columns_and_keys(spark, data_dir):
     first = ingest.insert_rows(spark, wh, "couriers", keyed, f"{out}/k1", batch_id="b").first()
     second = ingest.insert_rows(spark, wh, "couriers", keyed, f"{out}/k2", batch_id="b").first()
     assert first == second
+
+
+def test_inserted_order_lines_lower_stock(spark):
+    from golden import golden_warehouse
+
+    wh = golden_warehouse(spark)
+    out = tempfile.mkdtemp(prefix="lines-")
+    # Made-up lines for the test: 4 hammers on order 2, then 3 hoses with no order.
+    rows = spark.createDataFrame(
+        [("n1", "2", "1", 4, Decimal("40.00")), ("n2", None, "3", 3, Decimal("75.00"))],
+        "order_item_id string, order_id string, product_id string, quantity int, price decimal(18,2)",
+    )
+    added = ingest.insert_rows(spark, wh, "order_items", rows, f"{out}/run")
+    assert added.count() == 2
+    stock = {r.inventory_id: r.stock_quantity for r in spark.read.parquet(f"{out}/run/inventory").collect()}
+    assert stock == {"1": 1, "2": 0, "3": 5, "4": 3, "5": 10, "6": 0, "7": 2}
