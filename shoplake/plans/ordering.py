@@ -144,7 +144,8 @@ def resolve_order_requests(wh: Warehouse, requests: DataFrame, collation: str |
     return resolve(wh, requests, collation).select(*RESOLVED_COLUMNS)
 
 
-_LOOKUPS_SQL = """
+# Common table expressions that look up, price and assess every order request (ending in `assessed`).
+ASSESSED_REQUESTS_CTE = """
 WITH cu AS (SELECT customer_name, COUNT(*) AS n, MIN(customer_id) AS id FROM customers GROUP BY 1),
 co AS (SELECT courier_name, COUNT(*) AS n, MIN(courier_id) AS id FROM couriers GROUP BY 1),
 pr AS (SELECT product_name, COUNT(*) AS n, MIN(product_id) AS id, MIN(discount_id) AS did,
@@ -178,7 +179,7 @@ assessed AS (
 """
 
 RESOLVE_ORDER_REQUESTS_SQL = (
-    _LOOKUPS_SQL
+    ASSESSED_REQUESTS_CTE
     + """SELECT request_id, customer_id, courier_id, product_id, discount_id, unit_price, discount_percent,
        customer_matches, courier_matches, product_matches FROM d"""
 )
@@ -196,7 +197,7 @@ def price_order_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
     return price(resolve(wh, requests)).select("request_id", "line_total")
 
 
-PRICE_ORDER_REQUESTS_SQL = _LOOKUPS_SQL + "SELECT request_id, line_total FROM d"
+PRICE_ORDER_REQUESTS_SQL = ASSESSED_REQUESTS_CTE + "SELECT request_id, line_total FROM d"
 
 
 def assess(wh: Warehouse, requests: DataFrame, collation: str | None = None) -> DataFrame:
@@ -245,7 +246,7 @@ def order_request_rejects(wh: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 ORDER_REQUEST_REJECTS_SQL = (
-    _LOOKUPS_SQL + "SELECT request_id, outcome AS reason FROM assessed WHERE outcome <> 'accepted'"
+    ASSESSED_REQUESTS_CTE + "SELECT request_id, outcome AS reason FROM assessed WHERE outcome <> 'accepted'"
 )
 
 
@@ -254,7 +255,7 @@ def reject_reason_summary(wh: Warehouse, requests: DataFrame) -> DataFrame:
     return assess(wh, requests).groupBy("outcome").agg(F.count("*").alias("requests"))
 
 
-REJECT_REASON_SUMMARY_SQL = _LOOKUPS_SQL + "SELECT outcome, COUNT(*) AS requests FROM assessed GROUP BY 1"
+REJECT_REASON_SUMMARY_SQL = ASSESSED_REQUESTS_CTE + "SELECT outcome, COUNT(*) AS requests FROM assessed GROUP BY 1"
 
 
 def accepted_lines(assessed: DataFrame) -> DataFrame:
@@ -293,7 +294,7 @@ def product_revenue_after_requests(wh: Warehouse, requests: DataFrame) -> DataFr
 
 
 PRODUCT_REVENUE_AFTER_REQUESTS_SQL = (
-    _LOOKUPS_SQL
+    ASSESSED_REQUESTS_CTE
     + """, lines AS (
   SELECT product_id, quantity, price FROM order_items
   UNION ALL SELECT product_id, quantity, line_total FROM assessed WHERE outcome = 'accepted')

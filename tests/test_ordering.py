@@ -162,12 +162,12 @@ def test_placed_rows_and_stock_match_sql_and_a_loop(spark, data_dir):
     assert_same(
         values,
         con,
-        O._LOOKUPS_SQL
+        O.ASSESSED_REQUESTS_CTE
         + """SELECT request_id, customer_id, courier_id, product_id, order_date, shipment_date, status,
                     quantity, line_total FROM assessed WHERE outcome = 'accepted'""",
     )
     accepted = con.sql(
-        O._LOOKUPS_SQL
+        O.ASSESSED_REQUESTS_CTE
         + """SELECT p.inventory_id, a.quantity FROM assessed a JOIN products p ON a.product_id = p.product_id
              WHERE a.outcome = 'accepted' ORDER BY a.request_id"""
     ).fetchall()
