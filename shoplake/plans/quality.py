@@ -130,33 +130,57 @@ def quarantine_invalid_rows(spark: SparkSession, wh: Warehouse, out_dir: str) ->
 def orphan_references(wh: Warehouse) -> DataFrame:
     """NULL and dangling references per implied link.
 
-    Child rows are first counted per referenced value, so a value referenced by a third of the
-    rows becomes one row before the anti-join against the parent's keys.
+    Each child table is scanned once: its reference columns are unpivoted into (link, value)
+    pairs and counted per pair (a partial aggregate, so a value referenced by a third of the rows
+    becomes one row). Each parent table's keys are read once, and one join on
+    (parent table, value) finds the dangling values of every link.
     """
-    out = None
-    for child, col, parent in LINKS:
-        per_value = wh.table(child).groupBy(col).agg(F.count("*").alias("n"))
-        parent_keys = (
-            wh.table(parent).select(F.col(SPECS[parent].key).alias(col)).distinct().withColumn("_found", F.lit(True))
-        )
-        part = (
-            per_value.join(parent_keys, col, "left")
-            .agg(
-                F.sum(F.when(F.col(col).isNull(), F.col("n"))).alias("null_refs"),
-                F.sum(F.when(F.col(col).isNotNull() & F.col("_found").isNull(), F.col("n"))).alias(
-                    "dangling_refs"
-                ),
-            )
-            .select(
-                F.lit(child).alias("child_table"),
-                F.lit(col).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.coalesce("null_refs", F.lit(0)).cast("bigint").alias("null_refs"),
-                F.coalesce("dangling_refs", F.lit(0)).cast("bigint").alias("dangling_refs"),
+    spark = wh.products.sparkSession
+    links = spark.createDataFrame(list(LINKS), "child_table string, child_column string, parent_table string")
+    per_value = None
+    for child in dict.fromkeys(c for c, _, _ in LINKS):
+        pairs = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(child).alias("child_table"),
+                        F.lit(col).alias("child_column"),
+                        F.lit(parent).alias("parent_table"),
+                        F.col(col).alias("value"),
+                    )
+                    for c, col, parent in LINKS
+                    if c == child
+                ]
             )
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = wh.table(child).select(pairs.alias("p")).select("p.*")
+        per_value = part if per_value is None else per_value.unionByName(part)
+    counts = per_value.groupBy("child_table", "child_column", "parent_table", "value").agg(
+        F.count("*").alias("n")
+    )
+    parent_keys = None
+    for parent in dict.fromkeys(p for _, _, p in LINKS):
+        keys = wh.table(parent).select(F.lit(parent).alias("parent_table"), F.col(SPECS[parent].key).alias("value"))
+        parent_keys = keys if parent_keys is None else parent_keys.unionByName(keys)
+    parent_keys = parent_keys.distinct().withColumn("_found", F.lit(True))
+    per_link = (
+        counts.join(parent_keys, ["parent_table", "value"], "left")
+        .groupBy("child_table", "child_column", "parent_table")
+        .agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_refs"),
+            F.sum(F.when(F.col("value").isNotNull() & F.col("_found").isNull(), F.col("n"))).alias(
+                "dangling_refs"
+            ),
+        )
+    )
+    # Every link gets a row, zeros included, even when its child table is empty.
+    return links.join(per_link, ["child_table", "child_column", "parent_table"], "left").select(
+        "child_table",
+        "child_column",
+        "parent_table",
+        F.coalesce("null_refs", F.lit(0)).cast("bigint").alias("null_refs"),
+        F.coalesce("dangling_refs", F.lit(0)).cast("bigint").alias("dangling_refs"),
+    )
 
 
 def ambiguous_names(wh: Warehouse) -> DataFrame:
