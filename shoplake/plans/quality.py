@@ -90,15 +90,26 @@ def tag_invalid(spec: TableSpec, df: DataFrame) -> DataFrame:
     long_rule = F.lit(False)
     for c, w in spec.widths.items():
         long_rule = long_rule | _too_long(c, w)
-    tagged = df.withColumn("_reason", F.when(null_rule, "not_null").when(long_rule, "too_long"))
-
-    passing = tagged.where(F.col("_reason").isNull()).withColumn("_pos", F.monotonically_increasing_id())
-    first = passing.groupBy(spec.key).agg(F.min("_pos").alias("_pos")).withColumn("_keep", F.lit(True))
-    passing = passing.join(first, [spec.key, "_pos"], "left").select(
+    tagged = df.withColumns(
+        {
+            "_reason": F.when(null_rule, "not_null").when(long_rule, "too_long"),
+            "_pos": F.monotonically_increasing_id(),
+        }
+    )
+    first = (
+        tagged.where(F.col("_reason").isNull())
+        .groupBy(spec.key)
+        .agg(F.min("_pos").alias("_pos"))
+        .withColumn("_keep", F.lit(True))
+    )
+    # Rejected rows never match a kept position, so they keep their first reason.
+    return tagged.join(first, [spec.key, "_pos"], "left").select(
         *spec.columns,
-        F.when(F.col("_keep"), F.lit(None).cast("string")).otherwise(F.lit("duplicate_key")).alias("_reason"),
+        F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+        .when(F.col("_keep"), F.lit(None).cast("string"))
+        .otherwise(F.lit("duplicate_key"))
+        .alias("_reason"),
     )
-    return tagged.where(F.col("_reason").isNotNull()).unionByName(passing)
 
 
 def quarantine_invalid_rows(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:
