@@ -13,3 +13,13 @@ def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     Spark joins by a shuffle and splits skewed partitions itself.
     """
     return F.broadcast(df) if len(df.select(F.lit(1)).head(rows + 1)) <= rows else df
+
+
+def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """About ``size`` rows, and never more: those whose ``key`` columns have the smallest hashes.
+
+    The same rows come out at every evaluation. Only one number reaches the driver.
+    """
+    order = F.xxhash64(*key, F.lit(5))
+    last = rows.select(order.alias("h")).orderBy("h").limit(size).agg(F.max("h")).first()[0]
+    return rows.where(order <= F.lit(last)).limit(size)

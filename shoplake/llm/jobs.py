@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import mixture, quality_rules, sharding, simhash, substrings
+from shoplake.llm import language, mixture, quality_model, quality_rules, sharding, simhash, substrings, toxicity
+from shoplake.llm.learning import remainder
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -44,3 +45,28 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document lies in repeated 35-word passages, and a digest of the rest."""
     cut = substrings.remove_repeats(read(spark, root, "documents"), length=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def _held_out(divisor: int, value: int) -> F.Column:
+    return (remainder(F.col("doc_id"), divisor) == value).alias("held_out")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's learned quality score; a fifth of the labels is held out."""
+    labels = read(spark, root, "labels").where(~_held_out(5, 0))
+    scores = quality_model.score(read(spark, root, "documents"), labels)
+    return scores.select("doc_id", _held_out(5, 0), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's calibrated toxicity score; a third of the labels is held out."""
+    labels = read(spark, root, "labels").where(~_held_out(3, 1))
+    scores = toxicity.score(read(spark, root, "documents"), labels)
+    return scores.select("doc_id", _held_out(3, 1), F.col("toxicity_score").alias("score"), (F.col("toxicity_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out."""
+    docs = read(spark, root, "documents")
+    found = language.identify(docs, docs.where(~_held_out(4, 2)))
+    return found.select("doc_id", _held_out(4, 2), F.col("nearest_lang").alias("lang_pred"), F.col("cosine").alias("score"), "rejected")

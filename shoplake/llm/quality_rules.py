@@ -47,7 +47,7 @@ class Limits:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.3
     min_chars: int = 200
     max_common_distance: float = 0.75
     min_common: int = 40
