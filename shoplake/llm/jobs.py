@@ -6,11 +6,14 @@ compare also ``labels.parquet`` (doc_id, quality, toxic) and ``benchmark.parquet
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language, mixture, quality_model, quality_rules, sharding, simhash, substrings, toxicity
+from shoplake.llm import contamination, language, mixture, quality_model, quality_rules, sharding, simhash, substrings, tokens, toxicity
 from shoplake.llm.learning import remainder
+from shoplake.settings import run_folder
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -70,3 +73,30 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     found = language.identify(docs, docs.where(~_held_out(4, 2)))
     return found.select("doc_id", _held_out(4, 2), F.col("nearest_lang").alias("lang_pred"), F.col("cosine").alias("score"), "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how well it matches."""
+    return contamination.leaks(read(spark, root, "documents"), benchmark_items(spark, root))
+
+
+def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark table with each text split into a question and its last sentence, the answer."""
+    last = r"[^.!?\n]*[.!?]*\s*$"
+    text = F.col("text")
+    return read(spark, root, "benchmark").select("item_id", F.regexp_replace(text, last, "").alias("question"), F.regexp_extract(text, last, 0).alias("answer"))
+
+
+def stored_tokens(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
+    """Writes the token ids of every document to a new folder and describes what the files hold.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    folder = run_folder(spark, "tokens")
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    tokens.write(read(spark, root, "documents") if docs is None else docs, folder, definition, end_id=1)
+    return tokens.read(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )

@@ -49,7 +49,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Column], sweeps: int = 5) -> Da
     return out
 
 
-def mix(docs: DataFrame, power: float = 0.7, sweeps: int = 5, seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, power: float = 0.9, sweeps: int = 5, seed: int = 11) -> DataFrame:
     """Every row of ``docs`` with ``n_tokens``, ``weight``, ``probability`` and ``selected``.
 
     ``docs`` needs doc_id, text, source, lang and topic; columns of the four result names are

@@ -28,9 +28,8 @@ COMMON_WORDS = {
     "es": ("de", "la", "que", "el", "en", "y", "los", "del", "se", "las"),
 }
 SLOTS = max(map(len, COMMON_WORDS.values()))
-#: Character classes besides "everything else".
+#: Character classes besides "everything else", which is mostly lower-case letters.
 CLASSES = {
-    "lower": r"\p{Ll}",
     "upper": r"\p{Lu}",
     "digit": r"\p{Nd}",
     "space": r"[\x20\x09-\x0D]",
@@ -66,8 +65,8 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         .withColumn("n_words", F.size("_hashes").cast("long"))
         .withColumn("_grams", F.expr(f"if(n_words < {GRAM}, array(), transform(sequence(0, size(_hashes) - {GRAM}), i -> xxhash64({hashes})))"))
         .withColumn("_repeats", F.size("_grams") > F.size(F.array_distinct("_grams")))
-        .withColumn("_sorted", F.expr("if(_repeats, array_sort(transform(_grams, (g, i) -> struct(g as h, i as at))), null)"))
-        .withColumn("_starts", F.expr(f"array_sort(transform(filter(_sorted, (e, j) -> {near}), e -> e.at))"))
+        .withColumn("_sorted", F.expr("if(_repeats, sort_array(transform(_grams, (g, i) -> struct(g as h, i as at))), null)"))
+        .withColumn("_starts", F.expr(f"sort_array(transform(filter(_sorted, (e, j) -> {near}), e -> e.at))"))
         .withColumn("_covers", F.expr(f"transform(_starts, (s, j) -> if(j < size(_starts) - 1, least({GRAM}, _starts[j + 1] - s), {GRAM}))"))
         .withColumn("n_repeat_words", F.expr("coalesce(aggregate(_covers, 0L, (a, c) -> a + c), 0L)"))
         .drop("_hashes", "_grams", "_repeats", "_sorted", "_starts", "_covers", "_words")
@@ -85,33 +84,32 @@ def measure(docs: DataFrame) -> DataFrame:
             "doc_id",
             "lang",
             F.length(text).cast("long").alias("n_chars"),
-            F.regexp_count(text, F.lit(CLASSES["symbol"])).cast("long").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             F.array(*(F.regexp_count(text, F.lit(p)).cast("long") for p in CLASSES.values())).alias("classes"),
-            F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
+            F.array_remove(F.split(text, CLASSES["space"] + "+"), "").alias("_words"),
             F.coalesce(F.try_element_at(common, F.col("lang")), F.array().cast("array<string>")).alias("_list"),
         )
-        .withColumn("_common", F.expr("if(size(_list) = 0, array(), filter(transform(_words, w -> lower(w)), w -> array_contains(_list, w)))"))
-        .withColumn("common", F.expr("transform(_list, r -> cast(size(filter(_common, w -> w = r)) as long))"))
+        .withColumn("_common", F.expr("filter(_words, w -> array_contains(_list, w))"))
+        .withColumns({"n_common": F.size("_common"), "common": F.expr("transform(_list, r -> cast(size(filter(_common, w -> w = r)) as long))")})
         .drop("_list", "_common")
     )
     return repeated_words(counted)
 
 
-def histogram(counts: Column, slots: int) -> Column:
-    """An array of counts as ``slots`` shares that add up to 1 (all 0 where nothing was counted)."""
-    whole = F.aggregate(counts, F.lit(0).cast("long"), lambda a, c: a + c)
-    return F.array(*(F.coalesce(F.get(counts, F.lit(i)) / F.nullif(whole, F.lit(0)), F.lit(0.0)) for i in range(slots)))
+def histogram(counts: Column) -> Column:
+    """An array of counts as shares that add up to 1 (all 0 where nothing was counted)."""
+    whole = F.greatest(F.aggregate(counts, F.lit(0).cast("long"), lambda a, c: a + c), F.lit(1))
+    return F.transform(counts, lambda c: c / whole)
 
 
-def js_distance(p: Column, q: Column, slots: int) -> Column:
+def js_distance(p: Column, q: Column) -> Column:
     """The Jensen-Shannon distance between two arrays of shares, with base-2 logarithms."""
 
     def part(a: Column, b: Column) -> Column:
-        return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
+        return F.when(a > 0, a * F.log2(2 * a / (a + F.coalesce(b, F.lit(0.0))))).otherwise(0.0)
 
-    terms = [part(p[i], q[i]) + part(q[i], p[i]) for i in range(slots)]
-    return F.sqrt(F.greatest(F.lit(0.0), sum(terms[1:], terms[0]) / 2))
+    terms = F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a))
+    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda s, t: s + t) / 2))
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -132,15 +130,12 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     sums = lambda name, n: F.array(*(F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(n)))
     references = rows.groupBy("lang").agg(sums("classes", n_classes).alias("_classes"), sums("common", SLOTS).alias("_common"))
     references = references.select(
-        F.col("lang").alias("_lang"), histogram(F.col("_classes"), n_classes).alias("_class_ref"), histogram(F.col("_common"), SLOTS).alias("_common_ref")
+        F.col("lang").alias("_lang"), histogram(F.col("_classes")).alias("_class_ref"), histogram(F.col("_common")).alias("_common_ref")
     )
     judged = (
         rows.join(broadcast_if_small(references), F.col("lang").eqNullSafe(F.col("_lang")))
-        .withColumn("_p", histogram(F.col("classes"), n_classes))
-        .withColumn("_q", histogram(F.col("common"), SLOTS))
-        .withColumn("class_distance", js_distance(F.col("_p"), F.col("_class_ref"), n_classes))
-        .withColumn("common_distance", js_distance(F.col("_q"), F.col("_common_ref"), SLOTS))
-        .withColumn("n_common", F.aggregate("common", F.lit(0).cast("long"), lambda a, c: a + c))
+        .withColumn("class_distance", js_distance(histogram(F.col("classes")), F.col("_class_ref")))
+        .withColumn("common_distance", js_distance(histogram(F.col("common")), F.col("_common_ref")))
         .withColumn(
             "base_failed",
             (F.col("n_words") < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")),
@@ -148,12 +143,12 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
     odd_characters = (F.col("n_chars") >= limits.min_chars) & (F.col("class_distance") > limits.max_class_distance)
     odd_words = (F.col("n_common") >= limits.min_common) & (F.col("common_distance") > limits.max_common_distance)
-    space = list(CLASSES).index("space")
+    count = lambda name: F.col("classes")[list(CLASSES).index(name)]
     return judged.select(
         "doc_id",
         "n_words",
-        (F.col("n_chars") - F.col("classes")[space]).alias("word_chars"),
-        "n_symbols",
+        (F.col("n_chars") - count("space")).alias("word_chars"),
+        count("symbol").alias("n_symbols"),
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
