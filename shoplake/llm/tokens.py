@@ -15,11 +15,14 @@ from every executor through pyarrow's file systems.
 from __future__ import annotations
 
 import io
+import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +40,19 @@ TAIL = "<Q8s8s"
 SAMPLE = 2_000
 DICTIONARY_BYTES = 1 << 16
 #: Words whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 700_000
 #: Documents that a reader returns at once.
 ROWS = 2_000
 
 
 class Encoder:
-    """Token ids of texts. White space separates tokens, so each different word is encoded once."""
+    """Token ids of texts. White space separates tokens, so each different word is encoded once.
+
+    The first ``REMEMBERED`` different words are kept; frequent words are among them.
+    """
 
     def __init__(self, definition: str, end_id: int | None):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle helper threads would spin
         self._tokenizer = Tokenizer.from_str(definition)
         self._end = b"" if end_id is None else struct.pack("<I", end_id)
         self._known: dict[bytes, bytes] = {}
@@ -53,14 +60,16 @@ class Encoder:
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().split()
         known = self._known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        new = list(dict.fromkeys(filterfalse(known.__contains__, words)))
+        full = len(known) >= REMEMBERED
         if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)) + self._end, "<u4")
+            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            known.update(zip(new, (array("I", f.ids).tobytes() for f in found)))
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)) + self._end, np.uint32)
+        if full:
+            for word in new:
+                del known[word]
+        return ids
 
 
 @lru_cache(maxsize=2)
