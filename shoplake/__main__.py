@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder with one Parquet dataset per table")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--shuffle-partitions", type=int, help="default: one per 256 MiB of 100 TiB")
+    parser.add_argument("--shuffle-partitions", type=int, help="default: 200; give one per GiB of a larger table")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"shoplake {args.job}")

@@ -4,8 +4,7 @@ Ranks are taken over the *distinct* values only.
 
 * With a rank limit ``n`` the top ``n`` distinct values are found with a
   per-partition top-k (no global sort of the input), so at most ``n`` values
-  reach a single task; they are ranked there and joined back, broadcast
-  because their count is bounded by ``n``.
+  reach a single task; they are ranked there and joined back.
 * Without a limit the distinct values are range-partitioned in descending
   order and ranked within their partition; each partition's offset is the
   number of values in the partitions before it (one row per partition, a
@@ -19,18 +18,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest limit whose top values are shipped to every task as a broadcast.
-BROADCAST_LIMIT = 10_000
+from shoplake.settings import ensure_checkpoint_dir
 
 
 def _top_values(values: DataFrame, value: str, rank: str, n: int) -> DataFrame:
     top = values.orderBy(F.col(value).desc()).limit(n)
-    ranked = top.withColumn(rank, F.dense_rank().over(Window.orderBy(F.col(value).desc())))
-    return F.broadcast(ranked) if n <= BROADCAST_LIMIT else ranked
+    return top.withColumn(rank, F.dense_rank().over(Window.orderBy(F.col(value).desc())))
 
 
 def _all_values(values: DataFrame, value: str, rank: str) -> DataFrame:
-    ranged = values.repartitionByRange(F.col(value).desc()).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample and may differ between two evaluations, so the partition of
+    # each value is stored before ranks and offsets are derived from it.
+    ensure_checkpoint_dir(values.sparkSession)
+    ranged = values.repartitionByRange(F.col(value).desc()).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(value).desc()))
     )
@@ -41,7 +41,7 @@ def _all_values(values: DataFrame, value: str, rank: str) -> DataFrame:
             F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    return local.join(F.broadcast(offsets), "_part").select(
+    return local.join(offsets, "_part").select(
         value, (F.col("_offset") + F.col("_local")).cast("int").alias(rank)
     )
 

@@ -4,7 +4,8 @@
 Jobs that store tables write below a new run folder inside the shared folder
 named by ``spark.checkpoint.dir`` (see :mod:`shoplake.settings`) and return
 what they stored, read back. Stream jobs read their input table as a file
-stream, process everything present, and return the final result.
+stream, process everything present, and return the final result; with the
+``output`` folder of an earlier run they go on where it stopped.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ def _stream(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     return stream_table(spark, f"{root.rstrip('/')}/{table}.parquet*", schema)
 
 
-def _sink(spark: SparkSession, job: str) -> EpochSink:
-    return EpochSink(run_folder(spark, job))
+def _sink(spark: SparkSession, job: str, output: str | None) -> EpochSink:
+    """The stream's own folder; naming an earlier one resumes where it stopped."""
+    return EpochSink(output or run_folder(spark, job))
 
 
 # ---------------------------------------------------------------------------
@@ -351,80 +353,80 @@ def approx_customer_revenue_quantiles(spark: SparkSession, root: str) -> DataFra
 # Streams
 
 
-def stream_product_sales(spark: SparkSession, root: str) -> DataFrame:
+def stream_product_sales(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into running units and sales per product name."""
-    sink = _sink(spark, "stream_product_sales")
+    sink = _sink(spark, "stream_product_sales", output)
     aggregates.stream_product_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.product_sales_totals(spark, sink)
 
 
-def stream_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into running sales per calendar month."""
-    sink = _sink(spark, "stream_monthly_sales")
+    sink = _sink(spark, "stream_monthly_sales", output)
     aggregates.stream_monthly_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.monthly_sales_totals(spark, sink)
 
 
-def stream_city_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_city_revenue(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into running revenue per customer city."""
-    sink = _sink(spark, "stream_city_revenue")
+    sink = _sink(spark, "stream_city_revenue", output)
     aggregates.stream_city_revenue(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.city_revenue_totals(spark, sink)
 
 
-def stream_top_couriers(spark: SparkSession, root: str) -> DataFrame:
+def stream_top_couriers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the shipments into a live leader board of courier names."""
-    sink = _sink(spark, "stream_top_couriers")
+    sink = _sink(spark, "stream_top_couriers", output)
     aggregates.stream_courier_counts(_wh(spark, root), _stream(spark, root, "shipments", SHIPMENTS.schema), sink)
     return aggregates.top_couriers_live(spark, sink)
 
 
-def stream_customer_order_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_customer_order_counts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the orders into running order counts per customer name."""
-    sink = _sink(spark, "stream_customer_order_counts")
+    sink = _sink(spark, "stream_customer_order_counts", output)
     aggregates.stream_customer_order_counts(
         _wh(spark, root), _stream(spark, root, "shop_orders", SHOP_ORDERS.schema), sink
     )
     return aggregates.customer_order_count_totals(spark, sink)
 
 
-def stream_inventory(spark: SparkSession, root: str) -> DataFrame:
+def stream_inventory(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into live levels of the stock rows they reach."""
     wh = _wh(spark, root)
-    sink = _sink(spark, "stream_inventory")
+    sink = _sink(spark, "stream_inventory", output)
     aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
     return aggregates.live_stock_levels(spark, wh, sink)
 
 
-def stream_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
+def stream_out_of_stock(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines, logging out-of-stock alerts; returns products now at zero."""
     wh = _wh(spark, root)
-    sink = _sink(spark, "stream_out_of_stock")
+    sink = _sink(spark, "stream_out_of_stock", output)
     aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink, alerts=True)
     return aggregates.live_out_of_stock(spark, wh, sink)
 
 
-def stream_order_request_rejects(spark: SparkSession, root: str) -> DataFrame:
+def stream_order_request_rejects(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order requests, quarantining rejects; returns them."""
-    sink = _sink(spark, "stream_order_request_rejects")
+    sink = _sink(spark, "stream_order_request_rejects", output)
     request_streams.stream_order_request_rejects(
         _wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), sink
     )
     return request_streams.rejects(spark, sink)
 
 
-def stream_place_orders(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+def stream_place_orders(spark: SparkSession, root: str, batch_id: str | None = None, output: str | None = None) -> DataFrame:
     """Streams the order requests into orders, shipments, lines, rejects and stock; returns outcomes."""
-    sink = _sink(spark, "stream_place_orders")
+    sink = _sink(spark, "stream_place_orders", output)
     request_streams.stream_place_orders(
         _wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), sink, batch_id or root
     )
     return request_streams.outcomes(spark, sink)
 
 
-def stream_add_customers(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+def stream_add_customers(spark: SparkSession, root: str, batch_id: str | None = None, output: str | None = None) -> DataFrame:
     """Streams the sign-up requests into customers and addresses; returns each status."""
-    sink = _sink(spark, "stream_add_customers")
+    sink = _sink(spark, "stream_add_customers", output)
     request_streams.stream_add_customers(
         _stream(spark, root, "customer_requests", CUSTOMER_REQUESTS_SCHEMA), sink, batch_id or root
     )

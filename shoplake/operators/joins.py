@@ -2,12 +2,12 @@
 
 A product can carry a third of all order lines and a customer a third of all
 orders. Joining such rows to their dimension by hashing the key alone sends a
-hot key's rows to one task. :func:`salted_join` finds the hot keys from a
-sample of the big side (at most ``max_keys`` of them, so the table of hot keys
-is small and broadcast), gives each a number of salts proportional to its
-estimated row count, spreads its rows over those salts by a hash of the row,
-and repeats only the hot keys' dimension rows once per salt. Cold keys keep
-salt 0 and join as usual.
+hot key's rows to one task. :func:`hot_keys` finds, from a sample of a stored
+table's key column, the keys that hold more than one task's share of the rows;
+there are fewer of them than tasks. :func:`salted_join` spreads their rows over
+as many salts as they fill tasks and repeats only their dimension rows once per
+salt. NULL keys match nothing and are spread over all tasks. Other keys join as
+usual.
 """
 
 from __future__ import annotations
@@ -15,57 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when its estimated rows exceed one task's share.
-ROWS_PER_TASK = 1_000_000
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    rows_per_task: int = ROWS_PER_TASK,
-    fraction: float = SAMPLE_FRACTION,
-    max_keys: int = MAX_HOT_KEYS,
-    seed: int = 17,
-) -> DataFrame:
-    """[key, _salts] for the keys estimated to hold more than ``rows_per_task`` rows of ``df``."""
-    per_salt = max(1, int(rows_per_task * fraction))
-    return (
-        df.select(key)
-        .where(F.col(key).isNotNull())
-        .sample(fraction=fraction, seed=seed)
-        .groupBy(key)
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > per_salt)
-        .orderBy(F.col("_n").desc())
-        .limit(max_keys)
-        .select(key, F.ceil(F.col("_n") / per_salt).cast("int").alias("_salts"))
-    )
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
+def hot_keys(table: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
+    """[key, _salts] for the keys of ``table`` that hold more than one task's share of its rows.
+
+    Reads only the key column, and is evaluated here, once: both sides of a join must agree on the
+    salts. Give a stored table, not the result of a join.
+    """
+    counts = table.select(key).sample(fraction=fraction, seed=seed).groupBy(key).agg(F.count("*").alias("_n"))
+    rows = counts.agg(F.sum("_n")).first()[0] or 0
+    share = max(rows / _tasks(table), 10.0)  # below that a sample says nothing about a key
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_n") > share)).select(key, F.ceil(F.col("_n") / share).cast("int").alias("_salts"))
+    return table.sparkSession.createDataFrame(hot.collect(), hot.schema)  # fewer rows than tasks
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot: DataFrame | None = None,
-    **hot_options,
-) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` spread over several tasks.
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """``big.join(small, key, how)`` with the ``hot`` keys (see :func:`hot_keys`) spread over several tasks.
 
     ``small`` must hold at most one row per key (a dimension). ``how`` is 'inner' or 'left'.
-    ``hot`` may supply the hot keys ([key, _salts]); by default they are sampled from ``big``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, **hot_options) if hot is None else hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = (
-        big.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
-        .drop("_salts")
-    )
+    salts = F.when(F.col(key).isNull(), _tasks(big)).otherwise(F.coalesce("_salts", F.lit(1)))
+    big_salted = big.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts).cast("int")).drop("_salts")
     small_salted = (
         small.join(hot, key, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import salted_join
 from shoplake.operators.sketches import frequent_items
 from shoplake.plans import reports
 from shoplake.settings import ensure_checkpoint_dir
@@ -85,15 +84,12 @@ def approx_best_sellers(
 ) -> DataFrame:
     """Product names selling at least ``support`` of all units, with estimated units sold.
 
-    One pass over the named order lines builds per-partition summaries (at most ``counters``
+    One pass over the units sold per product builds per-partition summaries (at most ``counters``
     names each); the summaries are checkpointed, and names whose estimate reaches three quarters
     of ``support`` are returned, so every name at ``support`` is present and none below half of it.
     """
-    named = salted_join(
-        wh.order_items.select("product_id", "quantity"),
-        wh.products.select("product_id", "product_name"),
-        "product_id",
-    )
+    sold = wh.order_items.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
+    named = sold.join(wh.products.select("product_id", "product_name"), "product_id")
     ensure_checkpoint_dir(spark)
     summary = frequent_items(named, "product_name", "quantity", counters).checkpoint(eager=True)
     total = summary.agg(F.sum("weight")).first()[0] or 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import discounted
-from shoplake.operators.joins import salted_join
+from shoplake.operators.joins import hot_keys, salted_join
 from shoplake.sources.warehouse import Warehouse
 
 FACT_COLUMNS = (
@@ -83,9 +83,9 @@ def order_line_facts(wh: Warehouse) -> DataFrame:
     customer_dim = wh.customers.select("customer_id", "customer_name", "address_id").join(
         wh.customers_address.select("address_id", "city", "province"), "address_id", "left"
     ).drop("address_id")
-    order_dim = salted_join(wh.shop_orders, customer_dim, "customer_id", "left")
+    order_dim = salted_join(wh.shop_orders, customer_dim, "customer_id", hot_keys(wh.shop_orders, "customer_id"), "left")
     lines = wh.order_items.join(order_dim, "order_id", "left")
-    return salted_join(lines, product_dim, "product_id", "left").select(*FACT_COLUMNS)
+    return salted_join(lines, product_dim, "product_id", hot_keys(wh.order_items, "product_id"), "left").select(*FACT_COLUMNS)
 
 
 ORDER_LINE_FACTS_SQL = """
@@ -106,5 +106,6 @@ def write_order_line_facts(spark: SparkSession, wh: Warehouse, out_dir: str) ->
     Lines without an order land in the ``order_year=__HIVE_DEFAULT_PARTITION__`` folder.
     """
     facts = order_line_facts(wh).withColumn("order_year", F.year("order_date"))
-    facts.write.partitionBy("order_year").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*FACT_COLUMNS)
+    # Rebalancing gathers each year in as few files as its size needs, and splits a large year.
+    facts.hint("rebalance", "order_year").write.partitionBy("order_year").parquet(out_dir)
+    return spark.read.schema(facts.schema).parquet(out_dir).select(*FACT_COLUMNS)

@@ -29,6 +29,7 @@ from shoplake.sources.warehouse import Warehouse, read_table
 ACCEPTED = "accepted"
 NULL_VALUE = "null_value"
 TOO_LONG = "too_long"
+DUPLICATE_KEY = "duplicate_key"
 
 
 def _longer(col: str, width: int) -> Column:
@@ -116,12 +117,14 @@ def insert_rows(
     out_dir: str,
     batch_id: str | None = None,
 ) -> DataFrame:
-    """Appends ``rows`` to a copy of ``table`` stored in the new folder ``out_dir``.
+    """Stores ``rows`` as additions to ``table`` in the new folder ``out_dir``; stored rows stay as they are.
+
+    ``wh.with_appended(**{table: result})`` is the warehouse that includes them.
 
     ``rows`` may carry any subset of the table's columns; omitted columns are NULL. A missing key
     is generated: from ``batch_id`` and the row's ``request_id`` when both are given (stable on
     retry), otherwise a random UUID fixed by this single write. Rows violating the table's
-    NOT NULL or width rules (or repeating a stored key) are not appended; they go to
+    NOT NULL or width rules (or repeating a key, stored or in this batch) are not appended; they go to
     ``out_dir/_rejected`` with a reason. Inserting order lines also stores the stock snapshot
     after them in ``out_dir/inventory``. Returns the appended rows as stored.
     """
@@ -141,21 +144,22 @@ def insert_rows(
     nulls = _any([F.col(c).isNull() for c in spec.not_null])
     long = _any([_longer(c, w) for c, w in spec.widths.items()])
     stored_keys = wh.table(table).select(spec.key).distinct().withColumn("_stored", F.lit(True))
-    assessed = filled.join(stored_keys, spec.key, "left").withColumn(
-        "_reason",
-        F.when(nulls, NULL_VALUE).when(long, TOO_LONG).when(F.col("_stored"), "duplicate_key"),
+    assessed = filled.join(stored_keys, spec.key, "left").select(
+        *spec.columns,
+        F.when(nulls, NULL_VALUE).when(long, TOO_LONG).when(F.col("_stored"), DUPLICATE_KEY).alias("_reason"),
+        F.monotonically_increasing_id().alias("_row"),
     )
     assessed.write.parquet(f"{out_dir}/_assessed")
-    assessed = spark.read.parquet(f"{out_dir}/_assessed")
+    assessed = spark.read.schema(assessed.schema).parquet(f"{out_dir}/_assessed")
+    first = assessed.where(F.col("_reason").isNull()).groupBy(spec.key).agg(F.min("_row").alias("_first"))
+    assessed = assessed.join(first, spec.key, "left").withColumn(
+        "_reason", F.coalesce("_reason", F.when(F.col("_row") != F.col("_first"), DUPLICATE_KEY))
+    )
     assessed.where(F.col("_reason").isNotNull()).select(
         *spec.columns, F.col("_reason").alias("reason")
     ).write.parquet(f"{out_dir}/_rejected")
-    wh.table(table).write.parquet(f"{out_dir}/{table}")
-    assessed.where(F.col("_reason").isNull()).select(*spec.columns).write.mode("append").parquet(
-        f"{out_dir}/{table}"
-    )
-    stored = spark.read.schema(spec.schema).parquet(f"{out_dir}/{table}")
-    added = stored.join(wh.table(table).select(spec.key), spec.key, "left_anti").select(*spec.columns)
+    assessed.where(F.col("_reason").isNull()).select(*spec.columns).write.parquet(f"{out_dir}/{table}")
+    added = spark.read.schema(spec.schema).parquet(f"{out_dir}/{table}")
     if table == "order_items":
         # New order lines lower stock as they are inserted: the snapshot after them is stored too.
         inventory.apply_inventory(wh, added).write.parquet(f"{out_dir}/inventory")

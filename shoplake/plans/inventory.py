@@ -3,8 +3,7 @@
 Lines reach a stock row through their product's ``inventory_id``. They apply
 one at a time with a floor of zero, taken by ascending order date of their
 order (lines without an order last), then by ``order_item_id``. The ordered
-fold is the two-level run summary of :mod:`shoplake.operators.stock`; each
-chunk is one (stock row, order date, first two characters of the line id).
+fold is the two-level run summary of :mod:`shoplake.operators.stock`.
 """
 
 from __future__ import annotations
@@ -12,15 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import salted_join
+from shoplake.operators.joins import hot_keys, salted_join
 from shoplake.operators.stock import apply_moves
 from shoplake.plans import reports
 from shoplake.sources.tables import INVENTORY
 from shoplake.sources.warehouse import Warehouse
 
-# Characters of order_item_id that split one day's lines of a stock row into ordered chunks.
-LINE_CHUNK_PREFIX = 2
-
 
 def stock_moves(wh: Warehouse, items: DataFrame | None = None) -> DataFrame:
     """Order lines keyed by stock row: [inventory_id, order_date, order_item_id, quantity]."""
@@ -29,7 +25,7 @@ def stock_moves(wh: Warehouse, items: DataFrame | None = None) -> DataFrame:
     lines = items.select("order_item_id", "order_id", "product_id", "quantity").join(
         wh.shop_orders.select("order_id", "order_date"), "order_id", "left"
     )
-    return salted_join(lines, products, "product_id").select(
+    return salted_join(lines, products, "product_id", hot_keys(items, "product_id")).select(
         "inventory_id", "order_date", "order_item_id", "quantity"
     )
 
@@ -42,7 +38,6 @@ def apply_inventory(wh: Warehouse, items: DataFrame | None = None) -> DataFrame:
         key="inventory_id",
         level="stock_quantity",
         order_by=[F.col("order_date"), F.col("order_item_id")],
-        chunk_by=[F.col("order_date"), F.substring("order_item_id", 1, LINE_CHUNK_PREFIX)],
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.keys import request_key
 from shoplake.functions.money import line_total
-from shoplake.operators.joins import salted_join
+from shoplake.operators.joins import hot_keys, salted_join
 from shoplake.operators.stock import apply_moves
 from shoplake.plans import reports
 from shoplake.sources.tables import ORDER_ITEMS, SHIPMENTS, SHOP_ORDERS
@@ -30,8 +30,6 @@ from shoplake.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
 STATUS_WIDTH = 50
-# Requests are chunked by request_id >> REQUEST_CHUNK_BITS when their lines are applied in order.
-REQUEST_CHUNK_BITS = 12
 
 RESOLVED_COLUMNS = (
     "request_id",
@@ -106,10 +104,10 @@ def resolve(wh: Warehouse, requests: DataFrame, collation: str | None = None) ->
             "_product_key": _name_key("product_name", collation),
         }
     )
-    with_customers = salted_join(keyed, customers, "_customer_key", "left")
+    with_customers = salted_join(keyed, customers, "_customer_key", hot_keys(keyed, "_customer_key"), "left")
     with_couriers = with_customers.join(couriers, "_courier_key", "left")
     return (
-        salted_join(with_couriers, products, "_product_key", "left")
+        salted_join(with_couriers, products, "_product_key", hot_keys(keyed, "_product_key"), "left")
         .withColumns(
             {
                 "customer_matches": F.coalesce("customer_matches", F.lit(0)),
@@ -277,7 +275,6 @@ def stock_after_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
         key="inventory_id",
         level="stock_quantity",
         order_by=[F.col("request_id")],
-        chunk_by=[F.shiftright(F.col("request_id"), REQUEST_CHUNK_BITS)],
     )
 
 
@@ -326,6 +323,13 @@ def place_orders(
     return accepted.select(*PLACED_COLUMNS)
 
 
+def after_placement(spark: SparkSession, wh: Warehouse, out_dir: str) -> Warehouse:
+    """The warehouse with the orders, shipments, lines and stock that :func:`place_orders` stored in ``out_dir``."""
+    new = {s.name: spark.read.schema(s.schema).parquet(f"{out_dir}/{s.name}") for s in (SHOP_ORDERS, SHIPMENTS, ORDER_ITEMS)}
+    stock = spark.read.schema(wh.inventory.schema).parquet(f"{out_dir}/inventory")
+    return wh.with_appended(**new).with_tables(inventory=stock)
+
+
 def write_order_rows(accepted: DataFrame, out_dir: str) -> None:
     """Writes the order, shipment and line rows of accepted, keyed requests."""
     accepted.select(

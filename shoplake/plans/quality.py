@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.settings import ensure_checkpoint_dir
 from shoplake.sources.tables import SPECS, WAREHOUSE_TABLES, TableSpec
 from shoplake.sources.warehouse import Warehouse
 
@@ -84,6 +85,7 @@ def tag_invalid(spec: TableSpec, df: DataFrame) -> DataFrame:
     read first. Its scan position is found with a per-key minimum (a partial aggregate) and
     joined back on (key, position), so a key held by many rows is never gathered in one task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     null_rule = F.lit(False)
     for c in spec.not_null:
         null_rule = null_rule | F.col(c).isNull()
@@ -95,7 +97,7 @@ def tag_invalid(spec: TableSpec, df: DataFrame) -> DataFrame:
             "_reason": F.when(null_rule, "not_null").when(long_rule, "too_long"),
             "_pos": F.monotonically_increasing_id(),
         }
-    )
+    ).checkpoint()  # positions are given once, whatever the rows come from
     first = (
         tagged.where(F.col("_reason").isNull())
         .groupBy(spec.key)
@@ -128,7 +130,8 @@ def quarantine_invalid_rows(spark: SparkSession, wh: Warehouse, out_dir: str) ->
             .write.partitionBy("outcome")
             .parquet(f"{out_dir}/{spec.name}")
         )
-        stored = spark.read.parquet(f"{out_dir}/{spec.name}").where(F.col("outcome") == QUARANTINED)
+        schema = f"{spec.key} string, reason string, outcome string"  # stated, as an empty table stores no file
+        stored = spark.read.schema(schema).parquet(f"{out_dir}/{spec.name}").where(F.col("outcome") == QUARANTINED)
         part = stored.select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.key).cast("string").alias("row_key"),
@@ -211,6 +214,6 @@ def ambiguous_names(wh: Warehouse) -> DataFrame:
 
 def deduplicate_order_items(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:
     """Keeps one copy of each repeated order line, stores the result under ``out_dir``, returns it."""
-    wh.order_items.dropDuplicates(["order_item_id"]).write.parquet(out_dir)
+    wh.order_items.distinct().write.parquet(out_dir)
     return spark.read.schema(SPECS["order_items"].schema).parquet(out_dir)
 

@@ -42,14 +42,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def recommended_conf(
-    largest_table_bytes: int = 100 * 2**40,
-    partition_bytes: int = 256 * 2**20,
+    largest_table_bytes: int = 50 * 2**30,
+    partition_bytes: int = 2**30,
     shuffle_partitions: int | None = None,
 ) -> dict[str, str]:
     """Session settings the jobs are designed for.
 
-    Shuffles start with one partition per ``partition_bytes`` of the largest table (about
-    400,000 for 100 TiB of order lines) and adaptive execution coalesces the stages that shrink
+    Shuffles start with one partition per ``partition_bytes`` of the largest table, and at least
+    200 (pass the real size: 100 TiB of order lines need about 100,000) and adaptive execution coalesces the stages that shrink
     after aggregation to the same target size; skewed join partitions are split.
     """
     partitions = shuffle_partitions or max(200, -(-largest_table_bytes // partition_bytes))

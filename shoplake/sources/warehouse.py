@@ -67,6 +67,10 @@ class Warehouse:
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         return Warehouse(**{**self._sources, **tables})
 
+    def with_appended(self, **rows: DataFrame) -> Warehouse:
+        """This warehouse with ``rows`` added to the named tables."""
+        return self.with_tables(**{n: self.table(n).unionByName(df.select(self.table(n).columns)) for n, df in rows.items()})
+
     def register_views(self, prefix: str = "") -> None:
         """Registers every table as a temporary view for SQL users."""
         for name in self.TABLES:

@@ -45,7 +45,8 @@ class EpochSink:
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            markers = spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            return markers.groupBy("epoch").agg(F.min("attempt").alias("attempt"))  # one attempt counts
         except AnalysisException:
             return None
 
@@ -63,12 +64,9 @@ class EpochSink:
         attempt = f"a{uuid.uuid4().hex}"
         for name, df in tables.items():
             df.write.parquet(f"{self.root}/{name}/epoch={epoch}/attempt={attempt}")
+        # Appending also completes a marker folder that a crash left empty.
         marker = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-        try:
-            marker.write.json(f"{self.root}/_commits/epoch={epoch}")
-        except AnalysisException:
-            # Another attempt of this epoch committed first; its output stands.
-            pass
+        marker.write.mode("append").json(f"{self.root}/_commits/epoch={epoch}")
 
     def _empty(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
@@ -120,10 +118,7 @@ class EpochSink:
             f"{self.root}/_snapshots/{table}/upto={upto}/attempt={attempt}"
         )
         marker = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-        try:
-            marker.write.json(f"{self.root}/_snapshots/{table}/_done/upto={upto}")
-        except AnalysisException:
-            pass
+        marker.write.mode("append").json(f"{self.root}/_snapshots/{table}/_done/upto={upto}")
 
 
 def run_batches(
@@ -163,9 +158,16 @@ def run_batches(
     return writer.start()
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``path`` (a folder, or a glob such as ``<root>/order_items.parquet*``)."""
+def stream_table(
+    spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None, max_bytes: int = 16 * 2**30
+) -> DataFrame:
+    """A file stream over ``path`` (a folder, or a glob such as ``<root>/order_items.parquet*``).
+
+    A micro-batch takes up to ``max_files`` files, or about ``max_bytes`` where that is not given.
+    """
     reader = spark.readStream.schema(schema)
+    if not max_files:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

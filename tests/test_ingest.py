@@ -56,7 +56,7 @@ def test_register_couriers_is_idempotent(spark, data_dir):
     assert names == expected
     ids = [r.courier_id for r in spark.read.parquet(f"{out}/first/couriers").collect()]
     assert len(ids) == len(set(ids))
-    grown = wh.with_tables(couriers=spark.read.schema(SPECS["couriers"].schema).parquet(f"{out}/first/couriers"))
+    grown = wh.with_appended(couriers=added)
     assert ingest.new_couriers(grown, rq).count() == 0
 
 
@@ -106,12 +106,13 @@ def test_insert_rows_fills_missing_columns_and_keys(spark, data_dir):
     wh = Warehouse.load(spark, f"{data_dir}/sf0.001")
     out = tempfile.mkdtemp(prefix="insert-")
     # Three couriers by name only, as a plain multi-row insert would add them; one is too long.
-    rows = spark.createDataFrame([("JNT",), ("JNE",), ("T" * 51,)], "courier_name string")
+    rows = spark.createDataFrame([("Harbour Post",), ("Quick Van",), ("T" * 51,)], "courier_name string")
     added = ingest.insert_rows(spark, wh, "couriers", rows, f"{out}/run")
     got = {r.courier_name: r.courier_id for r in added.collect()}
-    assert set(got) == {"JNT", "JNE"} and all(len(k) == 36 for k in got.values())
-    stored = spark.read.parquet(f"{out}/run/couriers")
-    assert stored.count() == wh.couriers.count() + 2
+    assert set(got) == {"Harbour Post", "Quick Van"} and all(len(k) == 36 for k in got.values())
+    assert wh.with_appended(couriers=added).couriers.count() == wh.couriers.count() + 2
+    twice = spark.createDataFrame([("k1", "One"), ("k1", "Two")], "courier_id string, courier_name string")
+    assert ingest.insert_rows(spark, wh, "couriers", twice, f"{out}/twice").count() == 1
     assert [r.reason for r in spark.read.parquet(f"{out}/run/_rejected").collect()] == ["too_long"]
     keyed = spark.createDataFrame([(7, "Keyed")], "request_id bigint, courier_name string")
     first = ingest.insert_rows(spark, wh, "couriers", keyed, f"{out}/k1", batch_id="b").first()

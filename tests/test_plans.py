@@ -55,7 +55,7 @@ def test_stock_fold_sorts_lines_only_within_chunks(wh):
     text = plan(inventory.apply_inventory(wh))
     specs = [s for s in text.split("windowspecdefinition(")[1:]]
     line_level = [s for s in specs if "_ord0" in s]
-    assert line_level and all("_chunk0" in s.split(",")[1] for s in line_level)
+    assert line_level and all("_chunk" in s.split(",")[1] for s in line_level)
 
 
 def test_hot_key_joins_are_salted(spark, wh, data_dir):

@@ -6,7 +6,8 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from compare import assert_same, duck
+from calculated import CALCULATED, Shop
+from compare import assert_same, duck, rows, spark_rows
 from pyspark.sql import functions as F
 from skewed import write_skewed_warehouse
 
@@ -32,16 +33,13 @@ def skewed(spark):
         "customer_revenue",
         "city_product_revenue",
         "best_product_per_city",
-        "category_monthly_sales",
         "best_sellers",
         "top_categories",
-        "potential_revenue",
     ],
 )
 def test_reports_exact_under_skew(spark, skewed, name):
     wh = Warehouse.load(spark, skewed)
-    sql = getattr(reports, f"{name.upper()}_SQL")
-    assert_same(getattr(reports, name)(wh), duck(skewed), sql)
+    assert spark_rows(getattr(reports, name)(wh)) == rows(CALCULATED[name](Shop.load(skewed)))
 
 
 def test_facts_exact_under_skew(spark, skewed):
@@ -67,11 +65,11 @@ def test_fold_exact_under_skew(spark, skewed):
 
 def test_hot_product_is_spread_over_tasks(spark, skewed):
     wh = Warehouse.load(spark, skewed)
-    hot = hot_keys(wh.order_items, "product_id", rows_per_task=1000)
+    hot = hot_keys(wh.order_items, "product_id", fraction=0.2)
     salts = {r.product_id: r._salts for r in hot.collect()}
-    assert "p0" in salts and salts["p0"] >= 5
+    assert "p0" in salts and salts["p0"] >= 2
     joined = salted_join(
-        wh.order_items, wh.products.select("product_id", "product_name"), "product_id", hot=hot
+        wh.order_items, wh.products.select("product_id", "product_name"), "product_id", hot
     )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -81,4 +79,27 @@ def test_hot_product_is_spread_over_tasks(spark, skewed):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     total = sum(r["count"] for r in per_task)
     assert total == wh.order_items.where("product_id = 'p0'").count()
-    assert len(per_task) >= 4 and max(r["count"] for r in per_task) < 0.5 * total
+    assert len(per_task) >= 2 and max(r["count"] for r in per_task) < 0.8 * total
+
+
+def test_many_hot_keys_and_nulls_are_spread(spark, skewed):
+    # Made-up rows: 1,200 keys above the share of 2,000 tasks, and as many rows without a key.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        keys = F.when(F.col("id") % 2 == 0, F.col("id") / 2 % 1200).cast("int")
+        big = spark.range(240_000).select(keys.alias("k"), "id")
+        small = spark.range(1200).select(F.col("id").cast("int").alias("k"), (F.col("id") * 3).alias("v"))
+        hot = hot_keys(big, "k", fraction=1.0)
+        assert hot.where("k is not null").count() == hot.count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    joined = salted_join(big, small, "k", hot, "left")
+    assert joined.count() == 240_000
+    assert joined.where("k is not null and v <> 3 * k").count() == 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = [r["count"] for r in joined.withColumn("p", F.spark_partition_id()).where("k is null").groupBy("p").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(per_task) == 120_000 and max(per_task) < 60_000

@@ -38,7 +38,6 @@ def test_fold_equals_loop(spark, moves, opening):
         key="inventory_id",
         level="stock_quantity",
         order_by=[F.col("seq")],
-        chunk_by=[F.floor(F.col("seq") / 4)],
     )
     assert {r[0]: r[1] for r in got.collect()} == sequential(opening, numbered)
 
