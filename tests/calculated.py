@@ -71,7 +71,7 @@ def customer_revenue(shop: Shop) -> list[tuple]:
 
 
 def top_couriers(shop: Shop) -> list[tuple]:
-    shipped, used = Counter(s["courier_id"] for s in shop.shipments if s["courier_id"] and s["shipment_id"]), Counter()
+    shipped, used = Counter(s["courier_id"] for s in shop.shipments if s["courier_id"] and s["order_id"]), Counter()
     for courier in shop.couriers:  # a repeated courier row counts again
         if shipped[courier["courier_id"]]:
             used[courier["courier_name"]] += shipped[courier["courier_id"]]
