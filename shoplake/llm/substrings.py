@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.words import Windows, Words, mix, slices
+from shoplake.settings import ensure_checkpoint_dir
 
 #: Words in an anchor. Shorter anchors are fewer, longer ones meet by chance less often.
 ANCHOR = 8
@@ -102,6 +103,7 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be more than {ANCHOR}")
+    ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     # What is repeated depends on the text alone, so equal texts may share an entry.
     keyed = docs.select("doc_id", "text", F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("k1"), F.xxhash64("text").alias("k2"))
@@ -113,6 +115,8 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         return pa.record_batch({"k1": k1, "k2": k2, "anchor": anchor, "region": region, "start": start, "size": size})
 
     seeds = keyed.mapInArrow(_each(find), "k1 long, k2 long, anchor long, region long, start int, size int")
+    shared = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    seeds = seeds.join(shared, "anchor").checkpoint()  # most anchors stand in one place only
     span = F.struct("start", "size")
     regions = seeds.groupBy("anchor", "region").agg(F.count("*").alias("n"), F.min(F.struct("k1", "k2", "start", "size")).alias("example"))
     equal = seeds.join(regions.where("n > 1").select("anchor", "region"), ["anchor", "region"]).select(*keys, "start", "size")
@@ -134,7 +138,8 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         k1, k2 = (batch[k].to_numpy()[rows] for k in keys)
         return pa.record_batch({"k1": k1, "k2": k2, "one": one, "two": two, "start": (starts - words.first[rows]).astype(np.int32)})
 
-    windows = keyed.join(unequal, keys).select("text", *keys, "spans").mapInArrow(_each(extend), "k1 long, k2 long, one long, two long, start int")
+    # The same columns as in the last join, so that the texts are shuffled once for all.
+    windows = keyed.join(unequal, keys).select("doc_id", "text", *keys, "spans").mapInArrow(_each(extend), "k1 long, k2 long, one long, two long, start int")
     twice = windows.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
     extended = windows.join(twice, ["one", "two"]).select(*keys, "start", F.lit(length).alias("size"))
     repeated = equal.union(extended).groupBy(*keys).agg(F.collect_set(span).alias("spans"))
