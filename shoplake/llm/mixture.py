@@ -19,9 +19,11 @@ from shoplake.settings import ensure_checkpoint_dir
 
 MARGINS = ("source", "lang", "topic")
 #: Patterns that tell what a text is about, first match first; every other text is "general".
+#: The one for contact data (an address with @, or a phone number) looks for its signs first, which
+#: spares a trial at every word.
 TOPICS = {
     "legal": r"(?i)licen[cs]e|copyright|all rights reserved",
-    "contact": r"[\w.]+@[\w.]+|\+\d[\d ()-]{6,}",
+    "contact": r"[@+](?:(?<=[\w.]@)[\w.]|(?<=\+)\d[\d ()-]{6})",
     "tabular": r"\|[^\n|]+\|",
 }
 
