@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import approx, facts, ingest, inventory, ordering, quality, reports
+from shoplake.plans import approx, baskets, cancelling, catalog, facts, feeds, ingest, inventory, ordering, quality, reports
 from shoplake.settings import run_folder
 from shoplake.sources.tables import (
     CUSTOMER_REQUESTS_SCHEMA,
@@ -22,9 +22,10 @@ from shoplake.sources.tables import (
     ORDER_REQUESTS_SCHEMA,
     SHIPMENTS,
     SHOP_ORDERS,
+    STOCK_REQUESTS_SCHEMA,
 )
-from shoplake.sources.warehouse import Warehouse, read_customer_requests, read_order_requests
-from shoplake.streaming import aggregates, requests as request_streams
+from shoplake.sources.warehouse import Warehouse, read_customer_requests, read_feed, read_order_requests
+from shoplake.streaming import aggregates, requests as request_streams, restock
 from shoplake.streaming.sink import EpochSink, stream_table
 
 
@@ -431,3 +432,67 @@ def stream_add_customers(spark: SparkSession, root: str, batch_id: str | None =
         _stream(spark, root, "customer_requests", CUSTOMER_REQUESTS_SCHEMA), sink, batch_id or root
     )
     return request_streams.statuses(spark, sink)
+
+
+def restock_requests(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Streams the stock replenishments; returns the new level of every stock row they reach."""
+    wh = _wh(spark, root)
+    sink = _sink(spark, "restock_requests", output)
+    restock.stream_restock(wh, _stream(spark, root, "stock_requests", STOCK_REQUESTS_SCHEMA), sink)
+    return restock.restocked_levels(spark, wh, sink)
+
+
+# ---------------------------------------------------------------------------
+# Buying habits, catalog upkeep and whole feeds
+
+
+def discount_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and revenue per band of discount percent."""
+    return baskets.discount_bands(_wh(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and revenue by month of the first order and months since."""
+    return baskets.customer_retention(_wh(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often two product names are bought in the same order."""
+    return baskets.products_bought_together(_wh(spark, root))
+
+
+def consolidate_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Writes categories with one record per name and products that point to them; returns the merged names."""
+    return catalog.consolidate_categories(spark, _wh(spark, root), run_folder(spark, "consolidate_categories"))
+
+
+def add_products(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Adds a product with category, stock and discount per valid onboarding request; returns the stored values."""
+    return ingest.add_products(spark, read_feed(spark, root, "product_requests"), batch_id or root, run_folder(spark, "add_products"))
+
+
+def process_request_feeds(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Loads the product, sign-up and order requests; returns orders and revenue per customer name afterwards."""
+    requests = [read_feed(spark, root, f"{kind}_requests") for kind in ("product", "customer", "order")]
+    return feeds.customer_activity(feeds.load_requests(spark, _wh(spark, root), *requests, batch_id or root, run_folder(spark, "request_feeds")))
+
+
+def _assessed_orders(spark: SparkSession, root: str, batch_id: str | None, folder: str) -> DataFrame:
+    """The order requests with their outcome and the keys that placing them gives, stored below ``folder``."""
+    assessed = ordering.assess(_wh(spark, root), read_order_requests(spark, root))
+    ordering.with_new_keys(assessed, batch_id or root).write.parquet(f"{folder}/assessed")
+    return spark.read.parquet(f"{folder}/assessed")
+
+
+def cancel_orders(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Refunds the orders named in the cancel requests and restores their stock; returns each request's status."""
+    wh, folder = _wh(spark, root), run_folder(spark, "cancel_orders")
+    placed = _assessed_orders(spark, root, batch_id, folder)
+    after = wh.with_tables(inventory=ordering.stock_after_lines(wh, ordering.accepted_lines(placed)))
+    return cancelling.cancel_orders(spark, after, read_feed(spark, root, "cancel_requests"), placed, batch_id or root, folder)
+
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every order, cancellation and replenishment as a movement of its stock row, with the levels around it."""
+    placed = _assessed_orders(spark, root, None, run_folder(spark, "stock_ledger"))
+    return feeds.stock_ledger(_wh(spark, root), placed, read_feed(spark, root, "cancel_requests"), read_feed(spark, root, "stock_requests"))

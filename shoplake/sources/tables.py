@@ -196,3 +196,26 @@ PRODUCT_REQUESTS_SCHEMA = _schema(
     ("discount_percent", _I),
     ("deleted_at", T.TimestampNTZType()),
 )
+
+# One row per stock replenishment.
+STOCK_REQUESTS_SCHEMA = _schema(
+    ("request_id", T.LongType()),
+    ("inventory_id", _S),
+    ("quantity", _I),
+    ("received_at", T.TimestampNTZType()),
+)
+
+# One row per cancelled or returned order; order_request_id is the request that placed it.
+CANCEL_REQUESTS_SCHEMA = _schema(
+    ("request_id", T.LongType()),
+    ("order_request_id", T.LongType()),
+    ("received_at", T.TimestampNTZType()),
+)
+
+FEEDS = {
+    "order_requests": ORDER_REQUESTS_SCHEMA,
+    "customer_requests": CUSTOMER_REQUESTS_SCHEMA,
+    "product_requests": PRODUCT_REQUESTS_SCHEMA,
+    "stock_requests": STOCK_REQUESTS_SCHEMA,
+    "cancel_requests": CANCEL_REQUESTS_SCHEMA,
+}

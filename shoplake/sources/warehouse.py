@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.sources.tables import (
     CUSTOMER_REQUESTS_SCHEMA,
+    FEEDS,
     ORDER_REQUESTS_SCHEMA,
     SPECS,
     WAREHOUSE_TABLES,
@@ -83,3 +84,8 @@ def read_order_requests(spark: SparkSession, root: str, layout: str = DEFAULT_LA
 
 def read_customer_requests(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
     return spark.read.schema(CUSTOMER_REQUESTS_SCHEMA).parquet(table_path(root, "customer_requests", layout))
+
+
+def read_feed(spark: SparkSession, root: str, table: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
+    """Reads one request feed (a key of ``FEEDS``) with its declared schema."""
+    return spark.read.schema(FEEDS[table]).parquet(table_path(root, table, layout))
