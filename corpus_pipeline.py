@@ -1,8 +1,8 @@
 """Raw documents to token files, in five stages.
 
 Toxic documents go; of each group of near duplicates the one with the smallest id stays; documents
-that hold a benchmark item go; the rest is sampled to balance sources, languages and topics; what
-is drawn is written as token ids. Every stage is written before the next one reads it.
+that hold a benchmark item go; the rest is drawn, rare kinds repeatedly, to balance sources,
+languages and topics; what is drawn is written as token ids. Every stage is written before the next one reads it.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Samples documents so that sources, languages and topics reach their wanted shares of the tokens."""
-    drawn = mixture.mix(docs.withColumn("topic", mixture.topic_of(F.col("text"))))
-    return drawn.where("selected").select(docs.columns)
+    """Draws documents, some repeatedly, so that sources, languages and topics reach their wanted shares of the tokens."""
+    mixed = mixture.mix(docs.withColumn("topic", mixture.topic_of(F.col("text"))))
+    return mixture.drawn(mixed).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,9 +29,9 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's calibrated weight in the mixture, and whether it was drawn."""
+    """Every document's calibrated weight in the mixture, and how often it was drawn."""
     docs = read(spark, root, "documents").withColumn("topic", mixture.topic_of(F.col("text")))
-    return mixture.mix(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "selected")
+    return mixture.mix(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "copies", "selected")
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,18 @@ def test_mix_keeps_all_rows_and_repeats_its_draw(docs):
     assert all(0 < r.probability <= 1 for r in first) and all(r.selected for r in first if not (r.text or "").split())
 
 
+def test_a_rare_source_costs_the_others_nothing(spark):
+    # Made-up texts: 2,000 long documents from two sources, and one short document from a third.
+    rows = [(i, f"w{i} " * 100, "en", f"s{i % 2}", "general") for i in range(2000)] + [(5000, "a b c d e f g h i j", "en", "odd", "general")]
+    mixed = mixture.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string"))
+    copies = Counter(r.doc_id for r in mixture.drawn(mixed).collect())
+    assert sum(copies[i] > 0 for i in range(2000)) > 1980
+    # The wanted total of the rare source is 10 ** 0.9 of 2 * 100_000 ** 0.9 + 10 ** 0.9 parts of all tokens.
+    weight = 10**0.9 / (2 * 100_000**0.9 + 10**0.9) * 200_010 / 10
+    assert copies[5000] in (int(weight), int(weight) + 1) and weight > 2
+    assert {r.doc_id: r.weight for r in mixed.collect()}[5000] == pytest.approx(weight)
+
+
 def test_rules_count_like_a_loop(docs):
     word = re.compile(r"[^\x20\x09-\x0D]+")
 
