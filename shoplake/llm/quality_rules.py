@@ -1,7 +1,7 @@
 """Quality rules that compare a document's histograms with those of its language.
 
-Two histograms describe a document: how its characters fall into classes, and how often it uses
-the most common words of its language. The same histograms over all documents of a language are
+Two histograms describe a document: how its characters fall into classes, and how its words are
+divided among the most common words of its language and all others. The same histograms over all documents of a language are
 that language's reference. Running prose lies close to the reference; tables, shouting, symbol
 noise and word lists do not. Closeness is the Jensen-Shannon distance (0: equal, 1: disjoint).
 Short documents have ragged histograms, so each comparison needs a minimum length.
@@ -48,8 +48,8 @@ class Limits:
     max_repeat_percent: int = 30
     max_class_distance: float = 0.3
     min_chars: int = 200
-    max_common_distance: float = 0.75
-    min_common: int = 40
+    max_common_distance: float = 0.21
+    min_compared: int = 100
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -126,9 +126,10 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     other = F.col("n_chars") - F.aggregate("classes", F.lit(0).cast("long"), lambda a, c: a + c)
     n_classes = len(CLASSES) + 1
-    rows = measure(docs).withColumn("classes", F.concat("classes", F.array(other))).checkpoint()
+    rows = measure(docs).withColumn("classes", F.concat("classes", F.array(other)))
+    rows = rows.withColumn("common", F.concat(F.array(F.col("n_words") - F.col("n_common")), "common")).checkpoint()
     sums = lambda name, n: F.array(*(F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(n)))
-    references = rows.groupBy("lang").agg(sums("classes", n_classes).alias("_classes"), sums("common", SLOTS).alias("_common"))
+    references = rows.groupBy("lang").agg(sums("classes", n_classes).alias("_classes"), sums("common", SLOTS + 1).alias("_common"))
     references = references.select(
         F.col("lang").alias("_lang"), histogram(F.col("_classes")).alias("_class_ref"), histogram(F.col("_common")).alias("_common_ref")
     )
@@ -142,7 +143,7 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
         )
     )
     odd_characters = (F.col("n_chars") >= limits.min_chars) & (F.col("class_distance") > limits.max_class_distance)
-    odd_words = (F.col("n_common") >= limits.min_common) & (F.col("common_distance") > limits.max_common_distance)
+    odd_words = (F.col("n_words") >= limits.min_compared) & (F.col("common_distance") > limits.max_common_distance)
     count = lambda name: F.col("classes")[list(CLASSES).index(name)]
     return judged.select(
         "doc_id",

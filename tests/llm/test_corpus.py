@@ -112,6 +112,16 @@ def test_rules_count_like_a_loop(docs):
     assert Counter(map(tuple, got)) == Counter((d, *counts(t)) for d, t, *_ in made_up_rows())
 
 
+def test_rules_reject_long_texts_without_common_words(spark):
+    # Made-up texts: the letters look alike in all, but only the last one holds no common word.
+    rng = random.Random(6)
+    invented = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) + "x"
+    prose = lambda: " ".join(rng.choice(quality_rules.COMMON_WORDS["en"]) if rng.random() < 0.3 else invented() for _ in range(300))
+    rows = [(i, prose(), "en") for i in range(40)] + [(40, " ".join(invented() for _ in range(300)), "en")]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert kept == {i: i < 40 for i in range(41)}
+
+
 def test_fingerprint_follows_its_definition():
     text = "One two THREE four\x0bfive é one two three"
     found = text.translate({i: i + 32 for i in range(65, 91)}).split()
