@@ -20,16 +20,29 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group linked by fingerprints (3-word shingles, up to 3 bits apart)."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    extra = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group linked by fingerprints (3-word shingles, up to 3 bits apart).
+
+    Rows are told apart by a number stored with them, because ids may be missing or repeated. The
+    row with the smallest id stays; one without an id stays only if no row of its group has any.
+    """
+    folder = f"{run_folder(spark, 'numbered')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which a benchmark item was found."""
-    leaked = contamination.leaks(docs, jobs.benchmark_items(spark, sf_dir)).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Drops documents in which a benchmark item was found.
+
+    Only the text decides, so its hash stands in for ids, which may be missing or repeated.
+    """
+    text_hash = F.xxhash64("text")
+    found = contamination.leaks(docs.select(text_hash.alias("doc_id"), "text"), jobs.benchmark_items(spark, sf_dir))
+    leaked = found.select(F.col("doc_id").alias("_hash")).distinct()
+    return docs.withColumn("_hash", text_hash).join(leaked, "_hash", "left_anti").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

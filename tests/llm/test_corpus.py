@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplake.llm import contamination, language, mixture, quality_model, quality_rules, sharding, simhash, substrings, tokens, toxicity
 from shoplake.llm.words import Words
 from shoplake.settings import run_folder
@@ -166,6 +167,22 @@ def test_near_duplicates_equal_brute_force(docs):
     assert Counter(map(tuple, got)) == Counter((d, f"{p:016x}", smallest[g]) for (d, p), g in zip(rows, label))
 
 
+def test_pipeline_stages_tell_rows_apart_without_ids(spark):
+    # Made-up texts under missing and repeated ids.
+    rng = random.Random(12)
+    text = lambda: " ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(60))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (3, d), (2, d), (None, d), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (3, c), (2, d), (None, e)])
+    folder = run_folder(spark, "test")
+    spark.createDataFrame([(1, f"{b}. answer"), (2, f"{c}. answer")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    leaky = spark.createDataFrame([(None, f"{b}. answer"), (3, f"{c}. answer"), (3, d), (None, e), (None, None)], "doc_id long, text string")
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, leaky, folder)
+    assert Counter(map(tuple, clean.collect())) == Counter([(3, d), (None, e), (None, None)])
+
+
 def test_repeats_equal_brute_force(docs):
     length, texts = 12, [(d, (t or "").encode().split()) for d, t, *_ in made_up_rows()]
     windows = Counter(tuple(w[i : i + length]) for _, w in texts for i in range(len(w) - length + 1))
