@@ -82,12 +82,21 @@ def _width(definition: str) -> str:
     return "<u2" if Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
 
 
+def excerpt(ids: np.ndarray, size: int = 4096, pieces: int = 8) -> np.ndarray:
+    """``size`` ids in equal pieces from the whole length of a document; a shorter one is taken whole."""
+    if len(ids) <= size:
+        return ids
+    length = size // pieces
+    starts = np.linspace(0, len(ids) - length, pieces).astype(int)
+    return np.concatenate([ids[start : start + length] for start in starts])
+
+
 def train_dictionary(docs: DataFrame, encode, width: str, sample: int = SAMPLE) -> bytes:
     """A dictionary for the serialized ids of ``docs``; empty if there is too little to learn from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # training looks at short samples; documents are still written whole
-            yield pa.record_batch({"ids": pa.array([encode(t.as_py())[:4096].astype(width).tobytes() for t in batch["text"]], pa.binary())})
+        for batch in batches:  # training looks at excerpts; documents are still written whole
+            yield pa.record_batch({"ids": pa.array([excerpt(encode(t.as_py())).astype(width).tobytes() for t in batch["text"]], pa.binary())})
 
     samples = hash_sample(docs.select("doc_id", "text"), sample, "doc_id").select("text").mapInArrow(run, "ids binary").toArrow()["ids"].to_pylist()
     try:

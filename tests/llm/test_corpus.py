@@ -226,6 +226,18 @@ def test_token_files_round_trip(spark, docs):
     assert file.document(3).astype("<u4").tobytes() == bytes(rows[3].ids)
 
 
+def test_dictionary_learns_from_whole_documents(spark):
+    # Made-up texts: random words first, and one phrase again and again after the 5,000th word.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=2))
+    phrase = [word() for _ in range(40)]
+    texts = [(i, " ".join([word() for _ in range(5000)] + phrase * 100)) for i in range(60)]
+    definition = _tokenizer()
+    encode = lambda text: tokens.encoder(definition, None)(text)
+    dictionary = tokens.train_dictionary(spark.createDataFrame(texts, "doc_id long, text string"), encode, "<u2")
+    assert encode(" ".join(phrase[10:20])).astype("<u2").tobytes() in dictionary
+
+
 def test_no_rows_give_an_empty_token_store(spark):
     folder = f"file://{run_folder(spark, 'test')}".replace("file://file:", "file:")
     assert tokens.write(spark.createDataFrame([], SCHEMA), folder, _tokenizer()).count() == 0
