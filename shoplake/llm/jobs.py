@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import contamination, language, mixture, quality_model, quality_rules, sharding, simhash, substrings, tokens, toxicity
+from shoplake.llm import contamination, content, importance, language, mixture, quality_model, quality_rules, sharding, simhash, spelling, substrings, tokens, toxicity
 from shoplake.llm.learning import remainder
 from shoplake.settings import run_folder
 
@@ -75,6 +75,21 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", _held_out(4, 2), F.col("nearest_lang").alias("lang_pred"), F.col("cosine").alias("score"), "rejected")
 
 
+def target_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark's wording, and the ranks of the tenth that is drawn by it."""
+    return importance.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=10)
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page in ``pages.parquet`` (page_id, url, html)."""
+    return content.main_text(read(spark, root, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words with the much more frequent word that they are probably a variant of."""
+    return spelling.variants(read(spark, root, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how well it matches."""
     return contamination.leaks(read(spark, root, "documents"), benchmark_items(spark, root))

@@ -9,7 +9,8 @@ single longer text makes a longer run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,9 +100,10 @@ class Words:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, is_word: np.ndarray = NOT_SPACE, fold: np.ndarray | None = None) -> Words:
+    def of(cls, texts: pa.Array, is_word: np.ndarray | Callable[[np.ndarray], np.ndarray] = NOT_SPACE, fold: np.ndarray | None = None) -> Words:
+        """Words are runs of the bytes that ``is_word``, a table or a function of all bytes, is true for."""
         data, offsets = text_bytes(texts)
-        inside = is_word[data]
+        inside = is_word(data) if callable(is_word) else is_word[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
@@ -124,6 +126,38 @@ class Words:
         return _spans(_sums(self.data.astype(_U) + _U(1), base), self.starts, self.ends, base)
 
 
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = (table >> np.uint32(1)) ^ (table & np.uint32(1)) * np.uint32(0xEDB88320)
+    return table
+
+
+_CRC = _crc_table()
+
+
+def crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | None = None, longest: int = 64) -> np.ndarray:
+    """The crc32 of every span ``data[start:end]``, all spans at once byte by byte.
+
+    ``before`` gives, for each span, the crc32 of what precedes it. Spans over ``longest`` bytes are rare in prose and are worked out one by one.
+    """
+    sizes = np.minimum(ends - starts, longest + 1).astype(np.int16)
+    order = np.argsort(-sizes, kind="stable")
+    at, sizes = starts[order], sizes[order]
+    before = np.zeros(len(at), np.uint32) if before is None else before.astype(np.uint32)
+    state = ~before[order]
+    live = np.searchsorted(-sizes, -np.arange(longest), side="left")  # spans with more than k bytes
+    for k, n in enumerate(live):
+        if not n:
+            break
+        state[:n] = _CRC[(state[:n] ^ data[at[:n] + k]) & np.uint32(0xFF)] ^ (state[:n] >> np.uint32(8))
+    out = np.empty(len(at), np.uint32)
+    out[order] = ~state
+    for i in np.flatnonzero(ends - starts > longest):
+        out[i] = zlib.crc32(data[starts[i] : ends[i]].tobytes(), int(before[i]))
+    return out
+
+
 class Windows:
     """Hashes of runs of words, from the words' own hashes."""
 
