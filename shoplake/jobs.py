@@ -25,8 +25,8 @@ from shoplake.sources.tables import (
     STOCK_REQUESTS_SCHEMA,
 )
 from shoplake.sources.warehouse import Warehouse, read_customer_requests, read_feed, read_order_requests
-from shoplake.streaming import aggregates, requests as request_streams, restock
-from shoplake.streaming.sink import EpochSink, stream_table
+from shoplake.streaming import aggregates, requests as request_streams, restock, tracking
+from shoplake.streaming.tables import stream_table
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -37,11 +37,6 @@ def _stream(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     return stream_table(spark, f"{root.rstrip('/')}/{table}.parquet*", schema)
 
 
-def _sink(spark: SparkSession, job: str, output: str | None) -> EpochSink:
-    """The stream's own folder; naming an earlier one resumes where it stopped."""
-    return EpochSink(output or run_folder(spark, job))
-
-
 # ---------------------------------------------------------------------------
 # Reports
 
@@ -356,90 +351,87 @@ def approx_customer_revenue_quantiles(spark: SparkSession, root: str) -> DataFra
 
 def stream_product_sales(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into running units and sales per product name."""
-    sink = _sink(spark, "stream_product_sales", output)
-    aggregates.stream_product_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
-    return aggregates.product_sales_totals(spark, sink)
+    folder = output or run_folder(spark, "stream_product_sales")
+    aggregates.stream_product_sales(_stream(spark, root, "order_items", ORDER_ITEMS.schema), folder)
+    return aggregates.product_sales_totals(spark, _wh(spark, root), folder)
 
 
 def stream_monthly_sales(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into running sales per calendar month."""
-    sink = _sink(spark, "stream_monthly_sales", output)
-    aggregates.stream_monthly_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
-    return aggregates.monthly_sales_totals(spark, sink)
+    folder = output or run_folder(spark, "stream_monthly_sales")
+    aggregates.stream_monthly_sales(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), folder)
+    return aggregates.monthly_sales_totals(spark, folder)
 
 
 def stream_city_revenue(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into running revenue per customer city."""
-    sink = _sink(spark, "stream_city_revenue", output)
-    aggregates.stream_city_revenue(_wh(spark, root), _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
-    return aggregates.city_revenue_totals(spark, sink)
+    wh, folder = _wh(spark, root), output or run_folder(spark, "stream_city_revenue")
+    aggregates.stream_city_revenue(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), folder)
+    return aggregates.city_revenue_totals(spark, wh, folder)
 
 
 def stream_top_couriers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the shipments into a live leader board of courier names."""
-    sink = _sink(spark, "stream_top_couriers", output)
-    aggregates.stream_courier_counts(_wh(spark, root), _stream(spark, root, "shipments", SHIPMENTS.schema), sink)
-    return aggregates.top_couriers_live(spark, sink)
+    folder = output or run_folder(spark, "stream_top_couriers")
+    aggregates.stream_courier_counts(_stream(spark, root, "shipments", SHIPMENTS.schema), folder)
+    return aggregates.top_couriers_live(spark, _wh(spark, root), folder)
 
 
 def stream_customer_order_counts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the orders into running order counts per customer name."""
-    sink = _sink(spark, "stream_customer_order_counts", output)
-    aggregates.stream_customer_order_counts(
-        _wh(spark, root), _stream(spark, root, "shop_orders", SHOP_ORDERS.schema), sink
-    )
-    return aggregates.customer_order_count_totals(spark, sink)
+    folder = output or run_folder(spark, "stream_customer_order_counts")
+    aggregates.stream_customer_order_counts(_stream(spark, root, "shop_orders", SHOP_ORDERS.schema), folder)
+    return aggregates.customer_order_count_totals(spark, _wh(spark, root), folder)
 
 
 def stream_inventory(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order lines into live levels of the stock rows they reach."""
-    wh = _wh(spark, root)
-    sink = _sink(spark, "stream_inventory", output)
-    aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink)
-    return aggregates.live_stock_levels(spark, wh, sink)
+    wh, folder = _wh(spark, root), output or run_folder(spark, "stream_inventory")
+    aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), folder)
+    return aggregates.live_stock_levels(spark, wh, folder)
 
 
 def stream_out_of_stock(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Streams the order lines, logging out-of-stock alerts; returns products now at zero."""
-    wh = _wh(spark, root)
-    sink = _sink(spark, "stream_out_of_stock", output)
-    aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), sink, alerts=True)
-    return aggregates.live_out_of_stock(spark, wh, sink)
+    """Streams the order lines, logging levels for out-of-stock alerts; returns products now at zero."""
+    wh, folder = _wh(spark, root), output or run_folder(spark, "stream_out_of_stock")
+    aggregates.stream_inventory(wh, _stream(spark, root, "order_items", ORDER_ITEMS.schema), folder, log_levels=True)
+    return aggregates.live_out_of_stock(spark, wh, folder)
 
 
 def stream_order_request_rejects(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the order requests, quarantining rejects; returns them."""
-    sink = _sink(spark, "stream_order_request_rejects", output)
-    request_streams.stream_order_request_rejects(
-        _wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), sink
-    )
-    return request_streams.rejects(spark, sink)
+    folder = output or run_folder(spark, "stream_order_request_rejects")
+    request_streams.stream_order_request_rejects(_wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), folder)
+    return request_streams.rejects(spark, folder)
 
 
 def stream_place_orders(spark: SparkSession, root: str, batch_id: str | None = None, output: str | None = None) -> DataFrame:
     """Streams the order requests into orders, shipments, lines, rejects and stock; returns outcomes."""
-    sink = _sink(spark, "stream_place_orders", output)
-    request_streams.stream_place_orders(
-        _wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), sink, batch_id or root
-    )
-    return request_streams.outcomes(spark, sink)
+    folder = output or run_folder(spark, "stream_place_orders")
+    request_streams.stream_place_orders(_wh(spark, root), _stream(spark, root, "order_requests", ORDER_REQUESTS_SCHEMA), folder, batch_id or root)
+    return request_streams.outcomes(spark, folder)
 
 
 def stream_add_customers(spark: SparkSession, root: str, batch_id: str | None = None, output: str | None = None) -> DataFrame:
     """Streams the sign-up requests into customers and addresses; returns each status."""
-    sink = _sink(spark, "stream_add_customers", output)
-    request_streams.stream_add_customers(
-        _stream(spark, root, "customer_requests", CUSTOMER_REQUESTS_SCHEMA), sink, batch_id or root
-    )
-    return request_streams.statuses(spark, sink)
+    folder = output or run_folder(spark, "stream_add_customers")
+    request_streams.stream_add_customers(_stream(spark, root, "customer_requests", CUSTOMER_REQUESTS_SCHEMA), folder, batch_id or root)
+    return request_streams.statuses(spark, folder)
 
 
 def restock_requests(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Streams the stock replenishments; returns the new level of every stock row they reach."""
-    wh = _wh(spark, root)
-    sink = _sink(spark, "restock_requests", output)
-    restock.stream_restock(wh, _stream(spark, root, "stock_requests", STOCK_REQUESTS_SCHEMA), sink)
-    return restock.restocked_levels(spark, wh, sink)
+    wh, folder = _wh(spark, root), output or run_folder(spark, "restock_requests")
+    requests = _stream(spark, root, "stock_requests", STOCK_REQUESTS_SCHEMA)
+    restock.stream_restock(wh, requests, folder, stored=read_feed(spark, root, "stock_requests"))
+    return restock.restocked_levels(spark, wh, folder)
+
+
+def stream_order_tracking(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Streams orders, lines and shipments side by side; returns the state of every order."""
+    folder = output or run_folder(spark, "stream_order_tracking")
+    tracking.stream_order_tracking(*(_stream(spark, root, t.name, t.schema) for t in (SHOP_ORDERS, ORDER_ITEMS, SHIPMENTS)), folder)
+    return tracking.tracked_orders(spark, folder)
 
 
 # ---------------------------------------------------------------------------

@@ -73,6 +73,17 @@ def _name_key(col: str, collation: str | None) -> F.Column:
     return F.collate(F.col(col), collation) if collation else F.col(col)
 
 
+def _look_up(requests: DataFrame, names: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+    """``requests`` with their row of ``names``; busy names of ``stored`` requests are spread over several tasks.
+
+    The keys of a stream can't be counted beforehand. Its micro-batches are of limited size, and
+    adaptive execution splits their skewed partitions.
+    """
+    if requests.isStreaming:
+        return requests.join(names, key, "left")
+    return salted_join(requests, names, key, hot_keys(requests if stored is None else stored, key), "left")
+
+
 def resolve(wh: Warehouse, requests: DataFrame, collation: str | None = None) -> DataFrame:
     """Adds the looked-up keys, unit price, percent and match counts to every request.
 
@@ -104,10 +115,10 @@ def resolve(wh: Warehouse, requests: DataFrame, collation: str | None = None) ->
             "_product_key": _name_key("product_name", collation),
         }
     )
-    with_customers = salted_join(keyed, customers, "_customer_key", hot_keys(keyed, "_customer_key"), "left")
+    with_customers = _look_up(keyed, customers, "_customer_key")
     with_couriers = with_customers.join(couriers, "_courier_key", "left")
     return (
-        salted_join(with_couriers, products, "_product_key", hot_keys(keyed, "_product_key"), "left")
+        _look_up(with_couriers, products, "_product_key", keyed)
         .withColumns(
             {
                 "customer_matches": F.coalesce("customer_matches", F.lit(0)),

@@ -64,6 +64,8 @@ def recommended_conf(
         "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Checkpointed per-micro-batch data is released by Spark once nothing refers to it.
+        # Keeps the running totals of streams on local disk instead of in executor memory.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Checkpointed data is released by Spark once nothing refers to it.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

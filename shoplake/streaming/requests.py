@@ -1,145 +1,80 @@
 """Continuous order placement and customer sign-up from request streams.
 
-Every request is assessed on its own against the static lookup tables, exactly
-as in a batch, so repeated submissions are each placed. Each micro-batch's
-orders, shipments, lines,
-customers, addresses, rejects and outcomes are committed together through an
-:class:`~shoplake.streaming.sink.EpochSink`. Keys derive from the stream's
-batch id and the request id, so a retried micro-batch writes the same keys.
-Placed lines also lower stock: each micro-batch commits per-stock-row partials
-of its accepted lines, merged like the live stock levels of the line stream.
+Every request is assessed on its own against the static lookup tables, exactly as in a batch, so repeated
+submissions are each placed. One stream appends the assessed requests to a table; further streams read
+that table and append the new orders, shipments, lines, customers, addresses and rejects to theirs. Spark
+records in each table which files belong to it, so every row is there once, also after a stop. Keys
+derive from the stream's batch id and the request id and are stored before anything refers to them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.operators.stock import level_after
 from shoplake.plans import ingest, ordering
-from shoplake.settings import ensure_checkpoint_dir
-from shoplake.sources.tables import (
-    CUSTOMERS,
-    CUSTOMERS_ADDRESS,
-    ORDER_ITEMS,
-    SHIPMENTS,
-    SHOP_ORDERS,
-)
+from shoplake.sources.tables import CUSTOMERS, CUSTOMERS_ADDRESS, ORDER_ITEMS, SHIPMENTS, SHOP_ORDERS
 from shoplake.sources.warehouse import Warehouse
-from shoplake.streaming.aggregates import STOCK_PARTIALS
-from shoplake.streaming.sink import EpochSink, run_batches
-
-OUTCOMES = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType())])
-REJECTS = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reason", T.StringType())])
-STOCK_TABLE = "stock_partials"
-STATUSES = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())])
-
-
-def _wait(query, available_now: bool) -> None:
-    if available_now:
-        query.awaitTermination()
-
-
-def stream_place_orders(
-    wh: Warehouse, requests: DataFrame, sink: EpochSink, batch_id: str, available_now: bool = True
-) -> None:
-    """Places streamed order requests: orders, shipments, lines, rejects and outcomes per batch."""
-
-    def batch(b: DataFrame) -> dict[str, DataFrame]:
-        # Lookups run once per micro-batch; the assessed requests are checkpointed to the shared
-        # folder and every written table reads them from there.
-        ensure_checkpoint_dir(b.sparkSession)
-        assessed = ordering.with_new_keys(ordering.assess(wh, b), batch_id).checkpoint(eager=True)
-        accepted = assessed.where(F.col("outcome") == ordering.ACCEPTED)
-        return {
-            "shop_orders": accepted.select(*SHOP_ORDERS.columns),
-            "shipments": accepted.select(*SHIPMENTS.columns),
-            "order_items": accepted.withColumn("price", F.col("line_total")).select(*ORDER_ITEMS.columns),
-            "rejects": assessed.where(F.col("outcome") != ordering.ACCEPTED).select(
-                "request_id", F.col("outcome").alias("reason")
-            ),
-            "outcomes": assessed.select("request_id", "outcome"),
-            STOCK_TABLE: stock_partials(wh, accepted),
-        }
-
-    _wait(
-        run_batches(
-            requests,
-            batch,
-            sink,
-            available_now=available_now,
-            compactions={STOCK_TABLE: (STOCK_PARTIALS.schema, STOCK_PARTIALS.merge)},
-        ),
-        available_now,
-    )
-
-
-def stock_partials(wh: Warehouse, accepted: DataFrame) -> DataFrame:
-    """Per stock row: total quantity and least return of the accepted lines (rows that exist only)."""
-    lines = accepted.where(F.col("inventory_id").isNotNull())
-    return (
-        lines.groupBy("inventory_id")
-        .agg(
-            F.sum("quantity").cast("bigint").alias("total"),
-            F.max(F.when(F.col("quantity") < 0, F.col("quantity"))).cast("bigint").alias("least_return"),
-        )
-        .join(wh.inventory.select("inventory_id"), "inventory_id", "left_semi")
-    )
-
-
-def placed_stock_levels(spark: SparkSession, wh: Warehouse, sink: EpochSink) -> DataFrame:
-    """Current level of every stock row reached by a placed request (returns credited first)."""
-    summary = STOCK_PARTIALS.merge(sink.read(spark, STOCK_TABLE, STOCK_PARTIALS.schema).drop("epoch")).select(
-        "inventory_id", "total", F.greatest("least_return", "total").alias("peak")
-    )
-    return wh.inventory.join(summary, "inventory_id").select(
-        "inventory_id",
-        level_after(F.col("stock_quantity"), F.col("total"), F.col("peak")).cast("int").alias("stock_quantity"),
-    )
-
-
-def stream_order_request_rejects(
-    wh: Warehouse, requests: DataFrame, sink: EpochSink, available_now: bool = True
-) -> None:
-    """Quarantines rejected order requests as they arrive."""
+from shoplake.streaming.aggregates import STOCK, levels_of
+from shoplake.streaming.tables import append, appended, stream_table
 
-    def batch(b: DataFrame) -> dict[str, DataFrame]:
-        return {"rejects": ordering.order_request_rejects(wh, b)}
+OUTCOMES = "request_id bigint, outcome string"
+REJECTS = "request_id bigint, reason string"
+STATUSES = "request_id bigint, status string"
 
-    _wait(run_batches(requests, batch, sink, available_now=available_now), available_now)
 
+def _assessed(rows: DataFrame, folder: str, available_now: bool) -> tuple[StreamingQuery, DataFrame]:
+    """Appends the assessed requests to the table ``assessed``, and gives that table as a stream."""
+    query = append(rows, folder, "assessed", available_now)
+    if not available_now:
+        query.processAllAvailable()  # until then there may be no table to read
+    return query, stream_table(rows.sparkSession, f"{folder}/assessed", rows.schema)
 
-def stream_add_customers(requests: DataFrame, sink: EpochSink, batch_id: str, available_now: bool = True) -> None:
-    """Adds streamed sign-up requests: customers, addresses, rejects and statuses per batch."""
 
-    def batch(b: DataFrame) -> dict[str, DataFrame]:
-        assessed = ingest.assess_customer_requests(b, batch_id)
-        accepted = assessed.where(F.col("status") == ingest.ACCEPTED)
-        return {
-            "customers": accepted.select(*CUSTOMERS.columns),
-            "customers_address": accepted.select(*CUSTOMERS_ADDRESS.columns),
-            "rejects": assessed.where(F.col("status") != ingest.ACCEPTED).select(
-                "request_id", F.col("status").alias("reason")
-            ),
-            "statuses": assessed.select("request_id", "status"),
-        }
+def stream_place_orders(wh: Warehouse, requests: DataFrame, folder: str, batch_id: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Places streamed order requests: appends orders, shipments, lines and rejects, and lowers live stock."""
+    first, assessed = _assessed(ordering.with_new_keys(ordering.assess(wh, requests), batch_id), folder, available_now)
+    accepted = assessed.where(F.col("outcome") == ordering.ACCEPTED)
+    tables = {
+        "shop_orders": accepted.select(*SHOP_ORDERS.columns),
+        "shipments": accepted.select(*SHIPMENTS.columns),
+        "order_items": accepted.withColumn("price", F.col("line_total")).select(*ORDER_ITEMS.columns),
+        "rejects": assessed.where(F.col("outcome") != ordering.ACCEPTED).select("request_id", F.col("outcome").alias("reason")),
+    }
+    rest = [append(rows, folder, name, available_now) for name, rows in tables.items()]
+    return [first, *rest, STOCK.keep(accepted.where("inventory_id is not null"), folder, available_now)]
 
-    _wait(run_batches(requests, batch, sink, available_now=available_now), available_now)
+
+def placed_stock_levels(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
+    """Current level of every stock row reached by a placed request (returns credited first)."""
+    return levels_of(wh, STOCK.read(spark, folder))
+
+
+def stream_order_request_rejects(wh: Warehouse, requests: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Quarantines rejected order requests as they arrive."""
+    return append(ordering.order_request_rejects(wh, requests), folder, "rejects", available_now)
 
 
-def outcomes(spark: SparkSession, sink: EpochSink) -> DataFrame:
-    return sink.read(spark, "outcomes", OUTCOMES).drop("epoch")
+def stream_add_customers(requests: DataFrame, folder: str, batch_id: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Adds streamed sign-up requests: appends customers, addresses and rejects."""
+    first, assessed = _assessed(ingest.assess_customer_requests(requests, batch_id), folder, available_now)
+    accepted = assessed.where(F.col("status") == ingest.ACCEPTED)
+    tables = {
+        "customers": accepted.select(*CUSTOMERS.columns),
+        "customers_address": accepted.select(*CUSTOMERS_ADDRESS.columns),
+        "rejects": assessed.where(F.col("status") != ingest.ACCEPTED).select("request_id", F.col("status").alias("reason")),
+    }
+    return [first, *(append(rows, folder, name, available_now) for name, rows in tables.items())]
 
 
-def rejects(spark: SparkSession, sink: EpochSink) -> DataFrame:
-    return sink.read(spark, "rejects", REJECTS).drop("epoch")
+def outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return appended(spark, folder, "assessed", OUTCOMES)
 
 
-def statuses(spark: SparkSession, sink: EpochSink) -> DataFrame:
-    return sink.read(spark, "statuses", STATUSES).drop("epoch")
+def rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return appended(spark, folder, "rejects", REJECTS)
 
 
-def written(spark: SparkSession, sink: EpochSink, table: str, schema: T.StructType) -> DataFrame:
-    """Committed rows the stream wrote to ``table``."""
-    return sink.read(spark, table, schema).drop("epoch")
+def statuses(spark: SparkSession, folder: str) -> DataFrame:
+    return appended(spark, folder, "assessed", STATUSES)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.operators.joins import hot_keys, salted_join
 from shoplake.sources.warehouse import Warehouse
-from shoplake.streaming.aggregates import PARTIALS, Partials
-from shoplake.streaming.sink import EpochSink, run_batches
+from shoplake.streaming.tables import append, appended
+from shoplake.streaming.totals import Totals
 
-ADDED = Partials((("inventory_id", "string"), ("units_added", "bigint")), keys=("inventory_id",), sums=("units_added",))
-REJECTS = "rejects"
-REJECT_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reason", T.StringType())])
+ADDED = Totals("inventory_id string", "units_added bigint", lambda: (F.sum("quantity"),))
+REJECTS = "request_id bigint, reason string"
 
 
 def has_units() -> Column:
@@ -20,34 +20,28 @@ def has_units() -> Column:
     return F.coalesce(F.col("quantity") > 0, F.lit(False))
 
 
-def stream_restock(wh: Warehouse, requests: DataFrame, sink: EpochSink, available_now: bool = True, compact_every: int = 50) -> None:
+def stream_restock(wh: Warehouse, requests: DataFrame, folder: str, stored: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
     """Adds up the streamed replenishments (request_id, inventory_id, quantity) per stock row.
 
-    A request without a positive quantity, or for no known stock row, goes to the ``rejects`` table.
+    A request without a positive quantity, or for no known stock row, goes to the table ``rejects``.
+    ``stored`` are replenishments that are there already; they tell which stock rows are the busy ones.
     """
     known = wh.inventory.select("inventory_id", F.lit(True).alias("known"))
+    checked = salted_join(requests, known, "inventory_id", hot_keys(stored, "inventory_id"), "left")
+    reason = F.when(~has_units(), "no_quantity").when(F.col("known").isNull(), "unknown_stock_row")
+    return [
+        ADDED.keep(requests.where(has_units() & F.col("inventory_id").isNotNull()), folder, available_now),
+        append(checked.select("request_id", reason.alias("reason")).where("reason is not null"), folder, "rejects", available_now),
+    ]
 
-    def batch(b: DataFrame) -> dict[str, DataFrame]:
-        # Summed before the join, so that a busy stock row arrives there as one row.
-        added = b.where(has_units()).groupBy("inventory_id").agg(F.sum("quantity").cast("bigint").alias("units_added"))
-        reason = F.when(~has_units(), "no_quantity").when(F.col("known").isNull(), "unknown_stock_row")
-        rejects = b.join(known, "inventory_id", "left").select("request_id", reason.alias("reason")).where("reason IS NOT NULL")
-        return {PARTIALS: added.join(known, "inventory_id", "left_semi"), REJECTS: rejects}
 
-    query = run_batches(
-        requests, batch, sink, available_now=available_now, compactions={PARTIALS: (ADDED.schema, ADDED.merge)}, compact_every=compact_every
-    )
-    if available_now:
-        query.awaitTermination()
-
-
-def restocked_levels(spark: SparkSession, wh: Warehouse, sink: EpochSink) -> DataFrame:
+def restocked_levels(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
     """[inventory_id, units_added, stock_quantity] of every replenished stock row."""
-    return wh.inventory.join(ADDED.totals(spark, sink), "inventory_id").select(
+    return wh.inventory.join(ADDED.read(spark, folder), "inventory_id").select(
         "inventory_id", "units_added", (F.col("stock_quantity") + F.col("units_added")).alias("stock_quantity")
     )
 
 
-def restock_rejects(spark: SparkSession, sink: EpochSink) -> DataFrame:
+def restock_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """[request_id, reason] of every rejected replenishment."""
-    return sink.read(spark, REJECTS, REJECT_SCHEMA).select("request_id", "reason")
+    return appended(spark, folder, "rejects", REJECTS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
@@ -110,15 +110,114 @@ def best_product_per_city(shop: Shop) -> list[tuple]:
     return [(city, name, v) for (city, name), v in totals.items() if city is not None and v == best[city]]
 
 
+def city_revenue(shop: Shop) -> list[tuple]:
+    addresses, out = shop.by("customers_address", "address_id"), defaultdict(Decimal)
+    for line, customer in _line_customers(shop):
+        if customer["address_id"] in addresses:
+            out[addresses[customer["address_id"]]["city"]] += line["price"]
+    return list(out.items())
+
+
+def monthly_sales_all_years(shop: Shop) -> list[tuple]:
+    orders, out = shop.by("shop_orders", "order_id"), defaultdict(Decimal)
+    for line in shop.order_items:
+        if order := orders.get(line["order_id"]):
+            out[order["order_date"].year, order["order_date"].month] += line["price"]
+    return [(*month, v) for month, v in out.items()]
+
+
+def product_sales_by_id(shop: Shop) -> list[tuple]:
+    sold = _sold(shop)
+    return [(p["product_id"], p["product_name"], *sold.get(p["product_id"], (0, Decimal(0)))) for p in shop.products]
+
+
+def customer_revenue_by_id(shop: Shop) -> list[tuple]:
+    out = Counter()
+    for line, customer in _line_customers(shop):
+        out[customer["customer_id"]] += line["price"]
+    return [(c["customer_id"], c["customer_name"], out[c["customer_id"]]) for c in shop.customers]
+
+
+def unsold_products(shop: Shop) -> list[tuple]:
+    sold = _sold(shop)
+    return [(p["product_id"], p["product_name"], p["price"]) for p in shop.products if p["product_id"] not in sold]
+
+
+def customers_without_orders(shop: Shop) -> list[tuple]:
+    ordered = {o["customer_id"] for o in shop.shop_orders}
+    return [(c["customer_id"], c["customer_name"], c["email"]) for c in shop.customers if c["customer_id"] not in ordered]
+
+
+def orders_without_shipment(shop: Shop) -> list[tuple]:
+    shipped = {s["order_id"] for s in shop.shipments}
+    return [(o["order_id"], o["customer_id"], o["order_date"]) for o in shop.shop_orders if o["order_id"] not in shipped]
+
+
+def category_sales_ranking(shop: Shop) -> list[tuple]:
+    sold, categories, out = _sold(shop), shop.by("categories", "category_id"), defaultdict(Decimal)
+    for p in shop.products:
+        if p["product_id"] in sold and p["category_id"] in categories:
+            out[categories[p["category_id"]]["category_name"]] += sold[p["product_id"]][1]
+    return _top(out, len(out))
+
+
+def courier_ranking(shop: Shop) -> list[tuple]:
+    couriers, used = shop.by("couriers", "courier_id"), Counter()
+    for s in shop.shipments:
+        if s["courier_id"] in couriers:
+            used[couriers[s["courier_id"]]["courier_name"]] += s["order_id"] is not None
+    return _top(used, len(used))
+
+
+def stock_value_report(shop: Shop) -> list[tuple]:
+    stock, discounts, out = shop.by("inventory", "inventory_id"), shop.by("products_discount", "discount_id"), []
+    for p in shop.products:
+        if p["inventory_id"] in stock and p["discount_id"] in discounts:
+            units, percent = stock[p["inventory_id"]]["stock_quantity"], discounts[p["discount_id"]]["discount_percent"]
+            out.append((p["product_id"], p["product_name"], units, None if percent is None else units * p["price"] * (100 - percent) / 100))
+    return out
+
+
+def shipment_lead_times(shop: Shop) -> list[tuple]:
+    orders, couriers, days = shop.by("shop_orders", "order_id"), shop.by("couriers", "courier_id"), defaultdict(list)
+    for s in shop.shipments:
+        if s["order_id"] in orders and s["courier_id"] in couriers:
+            days[couriers[s["courier_id"]]["courier_name"]].append((s["shipment_date"] - orders[s["order_id"]]["order_date"]).days)
+    mean = lambda v: (Decimal(sum(v)) / len(v)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return [(name, len(v), mean(v), max(v), sum(d < 0 for d in v)) for name, v in days.items()]
+
+
+def discount_usage(shop: Shop) -> list[tuple]:
+    sold, discounts, out = _sold(shop), shop.by("products_discount", "discount_id"), defaultdict(lambda: [0, 0, Decimal(0)])
+    for p in shop.products:
+        if p["discount_id"] in discounts:
+            units, sales = sold.get(p["product_id"], (0, 0))
+            row = out[discounts[p["discount_id"]]["discount_name"]]
+            row[:] = row[0] + 1, row[1] + units, row[2] + sales
+    return [(name, *v) for name, v in out.items()]
+
+
 CALCULATED = {
     f.__name__: f
     for f in (
         product_sales,
+        product_sales_by_id,
         customer_order_counts,
         customer_revenue,
+        customer_revenue_by_id,
+        customers_without_orders,
         top_couriers,
+        courier_ranking,
         top_categories,
+        category_sales_ranking,
         best_sellers,
+        unsold_products,
+        stock_value_report,
+        orders_without_shipment,
+        shipment_lead_times,
+        discount_usage,
+        monthly_sales_all_years,
+        city_revenue,
         city_product_revenue,
         best_product_per_city,
     )

@@ -12,7 +12,6 @@ from shoplake.plans import ordering
 from shoplake.settings import run_folder
 from shoplake.sources.warehouse import Warehouse, read_feed
 from shoplake.streaming.restock import restock_rejects
-from shoplake.streaming.sink import EpochSink
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -66,7 +65,7 @@ def test_restocked_levels_and_rejects(spark, root):
     folder = run_folder(spark, "restock")
     assert spark_rows(jobs.restock_requests(spark, root, folder)) == expected
     assert spark_rows(jobs.restock_requests(spark, root, folder)) == expected  # nothing counts twice
-    assert {r.request_id for r in restock_rejects(spark, EpochSink(folder)).collect()} == rejected
+    assert {r.request_id for r in restock_rejects(spark, folder).collect()} == rejected
 
 
 def test_ledger_chains_every_movement(spark, root, placed):
