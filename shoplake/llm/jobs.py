@@ -109,8 +109,7 @@ def stored_tokens(spark: SparkSession, root: str, docs: DataFrame | None = None)
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    folder = run_folder(spark, "tokens")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = tokens.qualified(spark, run_folder(spark, "tokens"))
     tokens.write(read(spark, root, "documents") if docs is None else docs, folder, definition, end_id=1)
     return tokens.read(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -19,10 +19,8 @@ import os
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm.bounds import hash_sample
+from shoplake.llm.words import Words, slices
 
 MAGIC = b"TOKENS01"
 TAIL = "<Q8s8s"
@@ -40,36 +39,75 @@ TAIL = "<Q8s8s"
 SAMPLE = 2_000
 DICTIONARY_BYTES = 1 << 16
 #: Words whose ids a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 2_000_000
+#: Stands between new words that are encoded together, and how many those are.
+SEPARATOR = "\x01"
+JOINED = 300
 #: Documents that a reader returns at once.
 ROWS = 2_000
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[start : start + size]`` of all runs, one after another."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)]
+
+
 class Encoder:
     """Token ids of texts. White space separates tokens, so each different word is encoded once.
 
-    The first ``REMEMBERED`` different words are kept; frequent words are among them.
+    Words are told apart by 64-bit hashes. The first ``REMEMBERED`` different ones are kept as arrays;
+    frequent words are among them. New words go to the tokenizer many at a time, in texts of their own,
+    with a separator that has an id which nothing else has.
     """
 
     def __init__(self, definition: str, end_id: int | None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle helper threads would spin
         self._tokenizer = Tokenizer.from_str(definition)
-        self._end = b"" if end_id is None else struct.pack("<I", end_id)
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()
-        known = self._known
-        new = list(dict.fromkeys(filterfalse(known.__contains__, words)))
-        full = len(known) >= REMEMBERED
-        if new:
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (array("I", f.ids).tobytes() for f in found)))
-        ids = np.frombuffer(b"".join(map(known.__getitem__, words)) + self._end, np.uint32)
-        if full:
-            for word in new:
-                del known[word]
-        return ids
+        self._end = np.array([] if end_id is None else [end_id], np.uint32)
+        self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        own, other = (self._tokenizer.encode(c, add_special_tokens=False).ids for c in (SEPARATOR, "\x02"))
+        self._separator = own[0] if len(own) == 1 and own != other else None  # equal ones stand for unknown words
+
+    def _encode(self, words: list[str], joined: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row, and how many each has."""
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)] if joined else [[w] for w in words]
+        ids, sizes = [self._end[:0]], [self._starts[:0]]
+        for found in self._tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(g) for g in groups], add_special_tokens=False):
+            row = np.array(found.ids, np.uint32)
+            between = row == self._separator if joined else np.zeros(len(row), bool)
+            ids.append(row[~between])
+            sizes.append(np.diff(np.flatnonzero(between), prepend=-1, append=len(row)) - 1)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, with the end id; a null text is empty."""
+        for start, stop in slices(texts):
+            words = Words.of(texts.slice(start, stop - start))
+            hashes, where, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            place = np.searchsorted(self._hashes, hashes)
+            known = np.zeros(len(hashes), bool)
+            known[place < len(self._hashes)] = self._hashes[place[place < len(self._hashes)]] == hashes[place < len(self._hashes)]
+            at = where[~known]
+            data = words.data.tobytes()
+            new = [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+            ids, sizes = self._encode(new, self._separator is not None and SEPARATOR.encode() not in data)
+            old_sizes = self._sizes[place[known]]
+            own = np.concatenate([_runs(self._ids, self._starts[place[known]], old_sizes), ids])  # known words first
+            size, begin = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+            size[known], size[~known] = old_sizes, sizes
+            begins = np.cumsum(np.concatenate([old_sizes, sizes])) - np.concatenate([old_sizes, sizes])
+            begin[known], begin[~known] = begins[: len(old_sizes)], begins[len(old_sizes) :]
+            if len(self._hashes) < REMEMBERED:
+                self._starts = np.insert(self._starts, place[~known], len(self._ids) + np.cumsum(sizes) - sizes)
+                self._sizes = np.insert(self._sizes, place[~known], sizes)
+                self._hashes = np.insert(self._hashes, place[~known], hashes[~known])
+                self._ids = np.concatenate([self._ids, ids])
+            flat = _runs(own, begin[which], size[which])
+            ends = np.concatenate([[0], np.cumsum(size[which])])[words.first]
+            for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+                yield np.concatenate([flat[a:b], self._end])
 
 
 @lru_cache(maxsize=2)
@@ -96,7 +134,7 @@ def train_dictionary(docs: DataFrame, encode, width: str, sample: int = SAMPLE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # training looks at excerpts; documents are still written whole
-            yield pa.record_batch({"ids": pa.array([excerpt(encode(t.as_py())).astype(width).tobytes() for t in batch["text"]], pa.binary())})
+            yield pa.record_batch({"ids": pa.array([excerpt(ids).astype(width).tobytes() for ids in encode(batch["text"])], pa.binary())})
 
     samples = hash_sample(docs.select("doc_id", "text"), sample, "doc_id").select("text").mapInArrow(run, "ids binary").toArrow()["ids"].to_pylist()
     try:
@@ -113,6 +151,14 @@ def _digest(dictionary: bytes) -> bytes:
     return struct.pack("<Q", zlib.crc32(dictionary) << 32 | len(dictionary))
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI for pyarrow; without a scheme it lies in Spark's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def write(docs: DataFrame, folder: str, definition: str, end_id: int | None = None) -> DataFrame:
     """Writes the ids of every row of ``docs`` (whole-number doc_id, text) below ``folder``, a new folder.
 
@@ -124,7 +170,7 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int | None = No
     """
     spark, width = docs.sparkSession, _width(definition)
     shared = spark.sparkContext.broadcast(definition)
-    dictionary = train_dictionary(docs, lambda text: encoder(shared.value, end_id)(text), width)
+    dictionary = train_dictionary(docs, lambda texts: encoder(shared.value, end_id)(texts), width)
     target, root = fs.FileSystem.from_uri(folder)
     target.create_dir(root, recursive=True)
     with target.open_output_stream(f"{root}/dictionary") as out:
@@ -138,8 +184,7 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int | None = No
                 part = batch["part"][0].as_py()
                 path = f"{root}/{part:06d}-{uuid.uuid4().hex}.tokens"
                 out = fs.FileSystem.from_uri(folder)[0].open_output_stream(path)
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                tokens = encode(text.as_py())
+            for doc_id, tokens in zip(batch["doc_id"], encode(batch["text"])):
                 frame = pack.compress(tokens.astype(width).tobytes())
                 out.write(frame)
                 ids.append(doc_id.as_py())
@@ -211,4 +256,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                     ids = pa.array([file.document(row).astype("<u4").tobytes() for row in rows], pa.binary())
                     yield pa.record_batch({"doc_id": file.index["doc_id"].slice(first, ROWS).combine_chunks(), "start": starts[rows.start : rows.stop], "ids": ids})
 
-    return files.repartition(F.col("path")).mapInArrow(load, "doc_id long, start long, ids binary")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a given number keeps short file lists spread
+    return files.repartition(tasks, "path").mapInArrow(load, "doc_id long, start long, ids binary")
