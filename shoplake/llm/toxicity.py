@@ -1,14 +1,16 @@
 """A calibrated toxicity score: boosted trees over features of abusive writing.
 
-Three lexicons feed the features: insults, belittling words, and word stems learned from the
-labelled documents. A learned stem stands almost only in toxic documents, in more of them than
-chance explains, and before different words, so that copies of one document teach nothing.
+Two fixed lexicons, of insults and of belittling words, and one of learned word stems feed the features.
+A learned stem stands in more toxic documents than chance explains, and before different words, so that
+copies of one document teach nothing. It weighs as much as it raises the odds, and a text's density of
+such weights counts, since abuse in some languages only shows in how often ordinary stems come up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,10 @@ BELITTLING = """
 SECOND_PERSON = "you your yours yourself du dich dir dein deine ihr euch tu toi ton ta te vous votre tú ti tus usted ustedes".split()
 #: Signs that stand in for letters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-#: Bytes of a word that make its stem, and how many stems may be learned.
-STEM = 4
-STEMS = 10_000
+#: A word's stems are its first so many bytes.
+STEMS = (4, 5, 6)
+#: Documents with the usual share of toxic ones that a stem is taken to have besides its own.
+PRIOR = 10
 #: How near an insult a second person counts, in words.
 NEAR = 5
 
@@ -56,50 +59,77 @@ def _lexicon(words: list[str]) -> np.ndarray:
 _INSULTS, _BELITTLING, _SECOND_PERSON = map(_lexicon, (INSULTS, BELITTLING, SECOND_PERSON))
 
 
-def _among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+def _places(hashes: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash is in the sorted ``lexicon``, and where."""
     if not len(lexicon):
-        return np.zeros(len(hashes), bool)
-    return lexicon[np.minimum(np.searchsorted(lexicon, hashes), len(lexicon) - 1)] == hashes
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), int)
+    at = np.minimum(np.searchsorted(lexicon, hashes), len(lexicon) - 1)
+    return lexicon[at] == hashes, at
+
+
+def _among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    return _places(hashes, lexicon)[0]
+
+
+def _stems(words: Words, size: int) -> np.ndarray:
+    return replace(words, ends=np.minimum(words.ends, words.starts + size)).hashes()
+
+
+class Stems(NamedTuple):
+    """Hashes of learned stems, in order, and their weights."""
 
+    hashes: np.ndarray
+    weights: np.ndarray
 
-def _stems(words: Words) -> np.ndarray:
-    return replace(words, ends=np.minimum(words.ends, words.starts + STEM)).hashes()
+    def weigh(self, words: Words) -> np.ndarray:
+        """The weight of each word: that of its heaviest stem, or 0."""
+        out = np.zeros(len(words.rows))
+        for size in STEMS:
+            known, at = _places(_stems(words, size), self.hashes)
+            out[known] = np.maximum(out[known], self.weights[at[known]])
+        return out
 
 
-def learn_stems(texts: DataFrame) -> np.ndarray:
-    """Hashes of the stems that mark toxic documents, from labelled ``texts`` (y, text)."""
+def learn_stems(texts: DataFrame) -> Stems:
+    """The stems that mark toxic documents, from labelled ``texts`` (y, text), which are a bounded sample."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 part = batch.slice(start, stop - start)
                 words = Words.of(part["text"], _LETTER, LOWER)
-                stems, following = _stems(words), np.append(words.hashes()[1:], np.uint64(0))[: len(words.rows)]
-                _, once = np.unique(mix(words.rows.astype(np.uint64)) ^ stems, return_index=True)  # once for each document
-                y = part["y"].to_numpy()[words.rows[once]]
-                yield pa.record_batch({"stem": stems[once].view(np.int64), "following": following[once].view(np.int64), "y": y})
-
+                following = np.append(words.hashes()[1:], np.uint64(0))[: len(words.rows)]
+                for size in STEMS:
+                    long = np.flatnonzero(words.ends - words.starts >= size) if size > STEMS[0] else np.arange(len(words.rows))
+                    stems = _stems(words, size)[long]
+                    _, once = np.unique(mix(words.rows[long].astype(np.uint64)) ^ stems, return_index=True)  # once for each document
+                    y = part["y"].to_numpy()[words.rows[long][once]]
+                    yield pa.record_batch({"stem": stems[once].view(np.int64), "following": following[long][once].view(np.int64), "y": y})
+
+    toxic, clean = texts.agg(F.sum("y"), F.sum(1 - F.col("y"))).first()
+    if not toxic or not clean:
+        return Stems(np.zeros(0, np.uint64), np.zeros(0))
     uses = texts.mapInArrow(pairs, "stem long, following long, y double")
     contexts = uses.groupBy("stem", "following").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean"))
-    stems = contexts.groupBy("stem").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum((F.col("toxic") > 0).cast("double")).alias("contexts")
-    ).checkpoint()
-    toxic, clean, n = stems.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
-    if not toxic or not clean:
-        return np.zeros(0, np.uint64)
-    support = F.least("toxic", "contexts")
-    surprise = support * float(np.log((toxic + clean) / toxic))  # minus the log chance that so many uses are all toxic
-    marked = stems.where((F.col("clean") <= 0.02 * support) & (surprise > float(np.log(n)) + 3)).orderBy(F.desc("toxic"), "stem").limit(STEMS)
-    return np.sort(marked.select("stem").toArrow()["stem"].to_numpy().view(np.uint64))
-
-
-def features(texts: pa.Array, stems: np.ndarray) -> np.ndarray:
+    counts = contexts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("contexts"))
+    share = toxic / (toxic + clean)
+    seen = F.least("toxic", "contexts")
+    n = seen + F.col("clean")
+    excess = (seen - n * share) / F.sqrt(n * share * (1 - share))  # in standard deviations
+    odds = (seen + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share)) * ((1 - share) / share)
+    found = counts.where((seen >= 5) & (excess > 5)).select("stem", F.log(odds).alias("weight")).toArrow()
+    hashes = found["stem"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Stems(hashes[order], found["weight"].to_numpy()[order])
+
+
+def features(texts: pa.Array, stems: Stems) -> np.ndarray:
     """One row for each text: lexicon densities, second-person proximity, capitals, marks, disguise."""
     words = Words.of(texts, _LETTER, LOWER)
     hashes = words.hashes()
     insults, belittling, you = (_among(hashes, lexicon) for lexicon in (_INSULTS, _BELITTLING, _SECOND_PERSON))
-    learned = _among(_stems(words), stems)
-    hits = np.flatnonzero(insults | belittling | learned)
+    learned = stems.weigh(words)
+    hits = np.flatnonzero(insults | belittling | (learned > 1))
     spoken = np.concatenate([[0], np.cumsum(you)])
     own = words.rows[hits]
     near = spoken[np.minimum(hits + NEAR + 1, words.first[own + 1])] > spoken[np.maximum(hits - NEAR, words.first[own])]
@@ -136,26 +166,33 @@ def features(texts: pa.Array, stems: np.ndarray) -> np.ndarray:
 def score(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",), sample: int = SAMPLE) -> DataFrame:
     """The ``keep`` columns and ``toxicity_score`` for every row of ``docs`` (needs doc_id and text).
 
-    ``labels`` (doc_id, toxic: 1 or 0) marks some of the documents. Trees fitted on two thirds of
-    the sampled labels score the remaining third, in turn; isotonic regression on these scores
-    turns the output of the final trees, fitted on the whole sample, into a probability.
+    ``labels`` (doc_id, toxic: 1 or 0) marks some of the documents. The sampled ones are dealt into three
+    parts, copies together. Stems learned from two parts give the features of the third, so that no
+    document's features know its own label; the trees are fitted on these. In the same way trees fitted
+    on two parts score the third, and isotonic regression on these scores turns margins into probabilities.
 
     Null and empty texts get the score of an empty text; repeated rows are scored each; without
     labels every score is 0.5. A column named toxicity_score is replaced.
     """
     texts = labelled_texts(docs, labels, "toxic", sample)
-    stems = learn_stems(texts)
-    x, y = gather(texts, lambda t: features(t, stems))
-    third = np.random.default_rng(3).integers(0, 3, len(y))
+    part = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(3))
+    rows = []
+    for k in range(3):
+        others = learn_stems(texts.where(part != k))
+        rows.append(gather(texts.where(part == k), lambda t, others=others: features(t, others)))
+    x, y = (np.concatenate(a) for a in zip(*rows))
+    third = np.repeat(range(3), [len(r[1]) for r in rows])
     unseen = np.zeros(len(y))
-    for part in range(3):
-        unseen[third == part] = trees.fit(x[third != part], y[third != part]).probability(x[third == part])
+    for k in range(3):
+        unseen[third == k] = trees.fit(x[third != k], y[third != k]).probability(x[third == k])
+    stems = learn_stems(texts)
     calibrated = trees.Isotonic.fit(unseen, y)
     model = trees.fit(x, y)
     return apply(docs, types(docs, keep), {"toxicity_score": "double"}, lambda t: {"toxicity_score": calibrated(model.probability(features(t, stems)))})
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``limit`` or more, with all their columns."""
-    columns = [c for c in docs.columns if c != "toxicity_score"]
-    return score(docs, labels, keep=columns).where(F.col("toxicity_score") < limit).select(columns)
+    """``docs`` without the documents that score ``limit`` or more; their columns stay as they are."""
+    names = {c: c if c in ("doc_id", "text") else f"_kept{i}" for i, c in enumerate(docs.columns)}
+    kept = docs.select(*(F.col(c).alias(n) for c, n in names.items()))
+    return score(kept, labels, keep=list(names.values())).where(F.col("toxicity_score") < limit).select(*(F.col(n).alias(c) for c, n in names.items()))
