@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.bounds import broadcast_if_small
 from shoplake.llm.learning import apply, types
-from shoplake.llm.words import LOWER, byte_table, text_bytes
+from shoplake.llm.words import LOWER, byte_table, slices, text_bytes
+from shoplake.settings import ensure_checkpoint_dir
 
-#: Documents learned from, over all languages together.
+#: Documents learned from, over all languages together, and at least for each language.
 SAMPLE = 3_000
-#: Languages that can be learned, the most frequent first.
-LANGUAGES = 200
+LEAST = 10
 CLUSTERS = 3
 DIMENSIONS = 1 << 12
 #: Rows whose vectors are held at once.
@@ -85,26 +86,29 @@ class Centroids:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Centroids | None:
-    """Centroids from the ``lang`` and ``text`` of about ``sample`` rows, as many for each language.
+    """Centroids of every language, from about ``sample`` rows (lang, text) or ``LEAST`` for each language.
 
     Rows without a language or a text are left out; None if no row is left.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     known = docs.where("lang is not null and text is not null")
-    totals = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not totals:
+    totals = known.groupBy("lang").count().checkpoint()
+    languages = totals.count()
+    if not languages:
         return None
-    share = sample / len(totals)
-    chance = F.coalesce(*(F.when(F.col("lang") == r["lang"], F.lit(share / r["count"])) for r in totals), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(9)), 11) / F.lit(float(1 << 53))
+    share = max(sample / languages, LEAST)
+    chances = totals.select("lang", (F.lit(share) / F.col("count")).alias("chance"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), ROWS):
-                part = batch.slice(start, ROWS)
-                counts = trigram_counts(part["text"])
-                yield pa.record_batch({"lang": part["lang"], "counts": pa.array([c.astype(np.float16).tobytes() for c in counts], pa.binary())})
-
-    rows = known.where(draw < chance).select("lang", "text").mapInArrow(vectors, "lang string, counts binary").limit(2 * sample).toArrow()
+            for start, stop in slices(batch["text"]):
+                for first in range(start, stop, ROWS):
+                    part = batch.slice(first, min(ROWS, stop - first))
+                    counts = trigram_counts(part["text"])
+                    yield pa.record_batch({"lang": part["lang"], "counts": pa.array([c.astype(np.float16).tobytes() for c in counts], pa.binary())})
+
+    chosen = known.join(broadcast_if_small(chances), "lang").where(F.rand(9) < F.col("chance")).select("lang", "text")
+    rows = chosen.mapInArrow(vectors, "lang string, counts binary").toArrow()
     if not len(rows):
         return None
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float16).astype(np.float32).reshape(-1, DIMENSIONS)

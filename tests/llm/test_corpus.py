@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import random
 import re
 import struct
@@ -233,9 +234,23 @@ def test_dictionary_learns_from_whole_documents(spark):
     phrase = [word() for _ in range(40)]
     texts = [(i, " ".join([word() for _ in range(5000)] + phrase * 100)) for i in range(60)]
     definition = _tokenizer()
-    encode = lambda text: tokens.encoder(definition, None)(text)
+    encode = lambda texts: tokens.encoder(definition, None)(texts)
     dictionary = tokens.train_dictionary(spark.createDataFrame(texts, "doc_id long, text string"), encode, "<u2")
-    assert encode(" ".join(phrase[10:20])).astype("<u2").tobytes() in dictionary
+    assert next(encode(pa.array([" ".join(phrase[10:20])]))).astype("<u2").tobytes() in dictionary
+
+
+def test_words_encode_as_in_whole_texts(monkeypatch):
+    # A byte-level tokenizer that composes characters, lower-cases and cuts words at marks; some invented awkward texts.
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    definition = open(path, encoding="utf-8").read()
+    texts = [r[1] for r in made_up_rows()] + ["E\u0301tait-ce IT'S we'll 'tis x'", "a\x01b \x01 \x01\x01 \x02", "\u00a0no\u2003break\u2028line\x85", "١٢٣ 日本語テキスト \U0001f600\ufe0f", "<|endoftext|> <|start", "İstanbul ΣΑΣ ß"]
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    encoder, whole = tokens.Encoder(definition, 1), Tokenizer.from_str(definition)
+    for _ in range(2):  # the second time some words are known
+        found = [ids.tolist() for ids in encoder(pa.array(texts))]
+        assert found == [whole.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
 
 
 def test_no_rows_give_an_empty_token_store(spark):
@@ -268,6 +283,32 @@ def test_classifiers_learn_what_is_held_out(spark):
     assert {r.quality_score for r in quality_model.score(docs, nothing).collect()} == {0.5}
 
 
+def test_abuse_that_shows_in_how_often_stems_come_up(spark):
+    # Made up for the test: words with "grol" are common in toxic texts and rare in others; one text has copies.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("aeinrst", k=rng.randint(3, 6)))
+    text = lambda share: " ".join("grol" + word() if rng.random() < share else word() for _ in range(200))
+    rows = [(i, text(0.04 if i % 5 == 0 else 0.004), i % 5 == 0) for i in range(900)] + [(1000 + i, "copied " * 50, i % 9 == 0) for i in range(99)]
+    docs = spark.createDataFrame([(i, t, "kept", 1) for i, t, _ in rows], "doc_id long, text string, toxicity_score string, _kept2 int")
+    known = spark.createDataFrame([(i, int(y)) for i, _, y in rows if i % 3], "doc_id long, toxic int")
+    left = toxicity.drop_toxic(docs, known)
+    assert left.columns == docs.columns and {tuple(r)[2:] for r in left.collect()} == {("kept", 1)}
+    found = {r.doc_id for r in left.collect()}
+    unseen = [(i, y) for i, _, y in rows[:900] if i % 3 == 0]
+    assert sum((i not in found) == y for i, y in unseen) >= 0.97 * len(unseen)
+
+
+def test_every_language_is_learned(spark):
+    # 250 invented languages, each with trigrams of its own.
+    rng = random.Random(6)
+    letters = [rng.sample("abcdefghijklmnopqrstuvwxyz", 5) for _ in range(250)]
+    rows = [(i, " ".join("".join(rng.choices(letters[i % 250], k=5)) for _ in range(60)), f"l{i % 250}") for i in range(3500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.nearest_lang for r in language.identify(docs, docs.where("doc_id < 3000")).collect()}
+    assert {found[i] for i in range(3500)} == {f"l{i}" for i in range(250)}
+    assert sum(found[i] == lang for i, _, lang in rows[3000:]) >= 490
+
+
 def test_words_end_with_their_text():
     words = Words.of(pa.array(["ab cd", None, "", "cd", " ab"]))
     hashes = words.hashes()
