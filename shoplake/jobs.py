@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import approx, baskets, cancelling, catalog, facts, feeds, ingest, inventory, ordering, quality, reports
+from shoplake.plans import approx, baskets, cancelling, catalog, facts, feeds, ingest, inventory, layout, ordering, quality, reports
 from shoplake.settings import run_folder
 from shoplake.sources.tables import (
     CUSTOMER_REQUESTS_SCHEMA,
@@ -190,6 +190,11 @@ def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
     return facts.write_order_line_facts(spark, _wh(spark, root), run_folder(spark, "order_line_facts"))
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue by month, category and city, with every subtotal."""
+    return facts.sales_cube(_wh(spark, root))
+
+
 def product_catalog_full(spark: SparkSession, root: str) -> DataFrame:
     """Catalog export with category, stock, discount and discounted unit price."""
     return facts.product_catalog_full(_wh(spark, root))
@@ -239,6 +244,12 @@ def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest.cluster_tables(spark, _wh(spark, root), run_folder(spark, "clustered"))
 
 
+def tables_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Stores orders, lines and shipments by year, in buckets of their order; returns the rows of each table and year."""
+    wh = layout.store_by_order(spark, _wh(spark, root), run_folder(spark, "tables_by_order"))
+    return layout.rows_by_year(wh)
+
+
 def register_couriers(spark: SparkSession, root: str) -> DataFrame:
     """Appends couriers named in order requests but missing from the table; returns them."""
     wh = _wh(spark, root)

@@ -51,3 +51,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how:
         .drop("_salts")
     )
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+
+
+def broadcast_up_to(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table or cheap to count, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

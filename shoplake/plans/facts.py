@@ -109,3 +109,28 @@ def write_order_line_facts(spark: SparkSession, wh: Warehouse, out_dir: str) ->
     # Rebalancing gathers each year in as few files as its size needs, and splits a large year.
     facts.hint("rebalance", "order_year").write.partitionBy("order_year").parquet(out_dir)
     return spark.read.schema(facts.schema).parquet(out_dir).select(*FACT_COLUMNS)
+
+
+def sales_cube(wh: Warehouse) -> DataFrame:
+    """Units and revenue by month, category and city, with the subtotals of every combination and the grand total.
+
+    ``by_month``, ``by_category`` and ``by_city`` tell which columns a row is for; the others are NULL.
+    Lines are summed by all three columns first, so that only those sums are repeated for the subtotals.
+    """
+    keys = {"month": "by_month", "category_name": "by_category", "city": "by_city"}
+    lines = order_line_facts(wh).withColumn("month", F.trunc("order_date", "month"))
+    sums = lines.groupBy(*keys).agg(F.sum("quantity").alias("units"), F.sum("price").alias("revenue"))
+    return sums.cube(*keys).agg(
+        *((F.grouping(key) == 0).alias(name) for key, name in keys.items()),
+        F.sum("units").alias("units_sold"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+    ).select(*keys.values(), *keys, "units_sold", "total_revenue")
+
+
+SALES_CUBE_SQL = f"""
+WITH facts AS ({ORDER_LINE_FACTS_SQL}),
+lines AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category_name, city, quantity, price FROM facts)
+SELECT GROUPING(month) = 0 AS by_month, GROUPING(category_name) = 0 AS by_category, GROUPING(city) = 0 AS by_city,
+       month, category_name, city, SUM(quantity) AS units_sold, SUM(price) AS total_revenue
+FROM lines GROUP BY CUBE (month, category_name, city)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.keys import request_key, uuid_from
+from shoplake.operators.joins import broadcast_up_to
 from shoplake.sources.tables import (
     CATEGORIES,
     COURIERS,
@@ -143,14 +144,17 @@ def insert_rows(
     )
     nulls = _any([F.col(c).isNull() for c in spec.not_null])
     long = _any([_longer(c, w) for c, w in spec.widths.items()])
-    stored_keys = wh.table(table).select(spec.key).distinct().withColumn("_stored", F.lit(True))
-    assessed = filled.join(stored_keys, spec.key, "left").select(
+    checked = filled.select(
         *spec.columns,
-        F.when(nulls, NULL_VALUE).when(long, TOO_LONG).when(F.col("_stored"), DUPLICATE_KEY).alias("_reason"),
+        F.when(nulls, NULL_VALUE).when(long, TOO_LONG).alias("_reason"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    assessed.write.parquet(f"{out_dir}/_assessed")
-    assessed = spark.read.schema(assessed.schema).parquet(f"{out_dir}/_assessed")
+    checked.write.parquet(f"{out_dir}/_assessed")
+    checked = spark.read.schema(checked.schema).parquet(f"{out_dir}/_assessed")
+    # The stored keys are filtered by those of the batch where they lie; none else are shuffled.
+    batch_keys = broadcast_up_to(checked.select(spec.key).distinct())
+    stored_keys = wh.table(table).select(spec.key).join(batch_keys, spec.key, "left_semi").distinct().withColumn("_stored", F.lit(True))
+    assessed = checked.join(stored_keys, spec.key, "left").withColumn("_reason", F.coalesce("_reason", F.when(F.col("_stored"), DUPLICATE_KEY)))
     first = assessed.where(F.col("_reason").isNull()).groupBy(spec.key).agg(F.min("_row").alias("_first"))
     assessed = assessed.join(first, spec.key, "left").withColumn(
         "_reason", F.coalesce("_reason", F.when(F.col("_row") != F.col("_first"), DUPLICATE_KEY))
