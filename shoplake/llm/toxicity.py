@@ -37,6 +37,8 @@ SECOND_PERSON = "you your yours yourself du dich dir dein deine ihr euch tu toi
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: A word's stems are its first so many bytes.
 STEMS = (4, 5, 6)
+#: Parts of the labelled documents, each of which is scored by what the others teach.
+PARTS = 3
 #: Documents with the usual share of toxic ones that a stem is taken to have besides its own.
 PRIOR = 10
 #: How near an insult a second person counts, in words.
@@ -90,8 +92,11 @@ class Stems(NamedTuple):
         return out
 
 
-def learn_stems(texts: DataFrame) -> Stems:
-    """The stems that mark toxic documents, from labelled ``texts`` (y, text), which are a bounded sample."""
+def learn_stems(texts: DataFrame) -> list[Stems]:
+    """The stems that mark toxic documents, from labelled ``texts`` (y, text, part), which are a bounded sample.
+
+    First those learned without part 0, 1 and 2 of the texts, then those of all texts.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,20 +109,37 @@ def learn_stems(texts: DataFrame) -> Stems:
                     stems = _stems(words, size)[long]
                     _, once = np.unique(mix(words.rows[long].astype(np.uint64)) ^ stems, return_index=True)  # once for each document
                     y = part["y"].to_numpy()[words.rows[long][once]]
-                    yield pa.record_batch({"stem": stems[once].view(np.int64), "following": following[long][once].view(np.int64), "y": y})
-
-    toxic, clean = texts.agg(F.sum("y"), F.sum(1 - F.col("y"))).first()
+                    yield pa.record_batch({"stem": stems[once].view(np.int64), "following": following[long][once].view(np.int64), "y": y, "part": part["part"].to_numpy()[words.rows[long][once]]})
+
+    seen = F.col("part")
+    counted = [F.count_if((seen == k) & (F.col("y") == y)).alias(f"{name}{k}") for name, y in (("toxic", 1), ("clean", 0)) for k in range(PARTS)]
+    uses = texts.mapInArrow(pairs, "stem long, following long, y double, part int").groupBy("stem", "following").agg(*counted)
+    chosen = [[p for p in range(PARTS) if p != k] for k in range(PARTS + 1)]
+    total = lambda name, parts: sum((F.col(f"{name}{p}") for p in parts), F.lit(0))
+    stems = uses.groupBy("stem").agg(
+        *(F.sum(f"{name}{k}").alias(f"{name}{k}") for name in ("toxic", "clean") for k in range(PARTS)),
+        *(F.count_if(total("toxic", parts) > 0).alias(f"contexts{k}") for k, parts in enumerate(chosen)),
+    ).checkpoint()
+    documents = texts.agg(*counted).first()
+    return [
+        _marked(
+            stems.select("stem", F.least(total("toxic", parts), F.col(f"contexts{k}")).alias("toxic"), total("clean", parts).alias("clean")),
+            sum(documents[f"toxic{p}"] for p in parts),
+            sum(documents[f"clean{p}"] for p in parts),
+        )
+        for k, parts in enumerate(chosen)
+    ]
+
+
+def _marked(stems: DataFrame, toxic: int, clean: int) -> Stems:
+    """Those of ``stems`` (stem, toxic, clean) that stand in more toxic documents than chance explains."""
     if not toxic or not clean:
         return Stems(np.zeros(0, np.uint64), np.zeros(0))
-    uses = texts.mapInArrow(pairs, "stem long, following long, y double")
-    contexts = uses.groupBy("stem", "following").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean"))
-    counts = contexts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("contexts"))
     share = toxic / (toxic + clean)
-    seen = F.least("toxic", "contexts")
-    n = seen + F.col("clean")
-    excess = (seen - n * share) / F.sqrt(n * share * (1 - share))  # in standard deviations
-    odds = (seen + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share)) * ((1 - share) / share)
-    found = counts.where((seen >= 5) & (excess > 5)).select("stem", F.log(odds).alias("weight")).toArrow()
+    n = F.col("toxic") + F.col("clean")
+    excess = (F.col("toxic") - n * share) / F.sqrt(n * share * (1 - share))  # in standard deviations
+    odds = (F.col("toxic") + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share)) * ((1 - share) / share)
+    found = stems.where((F.col("toxic") >= 5) & (excess > 5)).select("stem", F.log(odds).alias("weight")).toArrow()
     hashes = found["stem"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return Stems(hashes[order], found["weight"].to_numpy()[order])
@@ -174,18 +196,14 @@ def score(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",),
     Null and empty texts get the score of an empty text; repeated rows are scored each; without
     labels every score is 0.5. A column named toxicity_score is replaced.
     """
-    texts = labelled_texts(docs, labels, "toxic", sample)
-    part = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(3))
-    rows = []
-    for k in range(3):
-        others = learn_stems(texts.where(part != k))
-        rows.append(gather(texts.where(part == k), lambda t, others=others: features(t, others)))
+    texts = labelled_texts(docs, labels, "toxic", sample).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int"))
+    *without, stems = learn_stems(texts)
+    rows = [gather(texts.where(F.col("part") == k), lambda t, own=own: features(t, own)) for k, own in enumerate(without)]
     x, y = (np.concatenate(a) for a in zip(*rows))
-    third = np.repeat(range(3), [len(r[1]) for r in rows])
+    third = np.repeat(range(PARTS), [len(r[1]) for r in rows])
     unseen = np.zeros(len(y))
-    for k in range(3):
+    for k in range(PARTS):
         unseen[third == k] = trees.fit(x[third != k], y[third != k]).probability(x[third == k])
-    stems = learn_stems(texts)
     calibrated = trees.Isotonic.fit(unseen, y)
     model = trees.fit(x, y)
     return apply(docs, types(docs, keep), {"toxicity_score": "double"}, lambda t: {"toxicity_score": calibrated(model.probability(features(t, stems)))})
