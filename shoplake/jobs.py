@@ -14,7 +14,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import approx, baskets, cancelling, catalog, facts, feeds, ingest, inventory, layout, ordering, quality, reports
+from shoplake.plans import (
+    approx,
+    baskets,
+    cancelling,
+    catalog,
+    facts,
+    feeds,
+    ingest,
+    inventory,
+    layout,
+    names,
+    ordering,
+    people,
+    publishing,
+    quality,
+    reports,
+)
 from shoplake.settings import run_folder
 from shoplake.sources.tables import (
     CUSTOMER_REQUESTS_SCHEMA,
@@ -499,3 +515,22 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every order, cancellation and replenishment as a movement of its stock row, with the levels around it."""
     placed = _assessed_orders(spark, root, None, run_folder(spark, "stock_ledger"))
     return feeds.stock_ledger(_wh(spark, root), placed, read_feed(spark, root, "cancel_requests"), read_feed(spark, root, "stock_requests"))
+
+
+# ---------------------------------------------------------------------------
+# Clean names and people, and the nightly reports
+
+
+def suggest_names(spark: SparkSession, root: str) -> DataFrame:
+    """Stored names that were probably meant by the unknown names in order requests."""
+    return names.suggest_names(_wh(spark, root), read_order_requests(spark, root))
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Writes customers with one record per person and orders that point to them; returns who became whom."""
+    return people.merge_customers(spark, _wh(spark, root), run_folder(spark, "merge_customers"))
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Stores fifteen reports as tables in place of the earlier ones; returns their row counts."""
+    return publishing.publish_reports(spark, _wh(spark, root), run_folder(spark, "publish_reports"))

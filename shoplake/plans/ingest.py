@@ -25,7 +25,7 @@ from shoplake.sources.tables import (
     WAREHOUSE_TABLES,
 )
 from shoplake.plans import inventory
-from shoplake.sources.warehouse import Warehouse, read_table
+from shoplake.sources.warehouse import Warehouse, read_table, unregister
 
 ACCEPTED = "accepted"
 NULL_VALUE = "null_value"
@@ -72,10 +72,7 @@ def load_warehouse(spark: SparkSession, root: str, out_dir: str, database: str =
         path = f"{out_dir}/{spec.name}"
         read_table(spark, root, spec.name).write.parquet(path)
         name = f"{database}.{spec.name}"
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            spark.sql(f"DROP TABLE {name}")
+        unregister(spark, name)
         spark.catalog.createTable(name, path=path, source="parquet", schema=spec.schema)
         stored[spec.name] = spark.table(name)
     return _row_counts(spark, stored)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.tables import ORDER_ITEMS, SHIPMENTS, SHOP_ORDERS
-from shoplake.sources.warehouse import Warehouse
+from shoplake.sources.warehouse import Warehouse, unregister
 
 YEAR = "order_year"
 
@@ -31,10 +31,7 @@ def store_by_order(spark: SparkSession, wh: Warehouse, out_dir: str, database: s
     stored = {}
     for spec in (SHOP_ORDERS, ORDER_ITEMS, SHIPMENTS):
         name, rows = f"{database}.{spec.name}", wh.table(spec.name).select(*spec.columns)
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            spark.sql(f"DROP TABLE {name}")
+        unregister(spark, name)
         dated = rows.withColumn(YEAR, F.year("order_date")) if spec is SHOP_ORDERS else rows.join(years, "order_id", "left")
         # Each task writes one bucket; rows without an order are spread over all tasks.
         dealt = dated.select(*spec.columns, YEAR).repartition(buckets, F.coalesce("order_id", spec.key))

@@ -89,3 +89,11 @@ def read_customer_requests(spark: SparkSession, root: str, layout: str = DEFAULT
 def read_feed(spark: SparkSession, root: str, table: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
     """Reads one request feed (a key of ``FEEDS``) with its declared schema."""
     return spark.read.schema(FEEDS[table]).parquet(table_path(root, table, layout))
+
+
+def unregister(spark: SparkSession, table: str) -> None:
+    """Frees the name of an external table, whose files stay; a managed table is refused."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        spark.sql(f"DROP TABLE {table}")
