@@ -2,8 +2,9 @@
 
 The items form an inverted index with BM25 weights, each divided by the item's score for its own
 text, so that an item found whole scores 1 whatever its length. Every document is cut into
-overlapping passages, at least twice as long as the longest item, and every passage is a query for
-all items above a threshold. As in block-max WAND, a sum of upper bounds decides what is scored at
+overlapping passages, and every passage is a query for all items above a threshold. Passages are at
+least twice as long as the items looked for; items more than twice as long as others have an index and
+passages of their own, so that a short item isn't found by words that stand far apart. As in block-max WAND, a sum of upper bounds decides what is scored at
 all: first the largest weight of each query term, then its largest weight in each block of items;
 only blocks that can still reach the threshold are looked at item by item. Passages go through
 these tests in bulk. What is retrieved counts as a leak if the passage also holds most words of
@@ -175,11 +176,14 @@ def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: fl
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, score double, question_overlap double, answer_overlap double"
-    postings = index_postings(items)
-    passes = -(-postings.count() // POSTINGS)
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n_words") / STEP)))
+    postings = index_postings(items).withColumn("length", doublings)
+    sizes = postings.groupBy("length").count().collect()  # a row for each doubling of the items' length
+    passes = [(length, number, -(-size // POSTINGS)) for length, size in sizes for number in range(-(-size // POSTINGS))]
     found = docs.sparkSession.createDataFrame([], schema)
-    for number in range(passes):
-        index = Index.of(postings.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).toArrow())
+    for length, number, n in passes:
+        chosen = (F.col("length") == length) & (F.pmod(F.xxhash64("item"), F.lit(n)) == number)
+        index = Index.of(postings.where(chosen).toArrow())
         shared = docs.sparkSession.sparkContext.broadcast(index)  # at most about POSTINGS rows
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -206,6 +206,29 @@ def test_leaks_are_found_and_near_misses_left_alone(spark):
     assert contamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([], "item_id long, question string, answer string")).count() == 0
 
 
+def test_long_items_leave_short_ones_exact(spark):
+    rng = random.Random(21)
+    word = lambda: "".join(rng.choices("abcdefghijkl", k=6))
+    text = lambda n: " ".join(word() for _ in range(n))
+    items = [(1, text(2000), text(5)), (2, text(12), text(4)), (3, text(150), text(4))]
+    scattered = " ".join(f"{text(60)} {w}" for w in f"{items[1][1]} {items[1][2]}".split())
+    rows = [(i, f"{text(500)} {q} {a} {text(500)}") for i, q, a in items] + [(4, scattered)]
+    found = contamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted(tuple(r) for r in found.select("doc_id", "item_id").collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark):
+    names = ["_row", "_hash", "topic", "weight", "copies", "probability", "selected", "n_tokens", "_copy", "_kept0"]
+    rows = [(i, f"made up text number {i} " * 9, "web", "en", *[f"{n}{i}" for n in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "lang", *names])
+    folder = run_folder(spark, "test")
+    spark.createDataFrame([(1, "Another text. Elsewhere")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    for stage in (corpus_pipeline.remove_near_duplicates, corpus_pipeline.remove_benchmark_leaks, corpus_pipeline.balance_sources):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and set(map(tuple, kept.collect())) <= set(rows)
+        assert not kept.isEmpty()
+
+
 def _tokenizer() -> str:
     """A made-up word-level tokenizer."""
     vocabulary = {"[UNK]": 0} | {f"{a}{b}": i + 1 for i, (a, b) in enumerate((a, b) for a in "abcdefghij" for b in "abcdefghij")}
