@@ -14,6 +14,12 @@ from shoplake.llm import contamination, jobs, mixture, simhash, toxicity
 from shoplake.settings import run_folder
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage reads under names that no stage gives to its own; their order stays."""
+    used = ("doc_id", "text", "source", "lang")
+    return docs.select(*(F.col(c).alias(c if c in used else f"column {n}") for n, c in enumerate(docs.columns)))
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose toxicity score is 0.7 or more."""
     return toxicity.drop_toxic(docs, jobs.read(spark, sf_dir, "labels"), limit=0.7)
@@ -26,12 +32,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row with the smallest id stays; one without an id stays only if no row of its group has any.
     """
     folder = f"{run_folder(spark, 'numbered')}/rows"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    plain = set_aside(docs)
+    plain.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(plain.columns).toDF(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +49,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text_hash = F.xxhash64("text")
     found = contamination.leaks(docs.select(text_hash.alias("doc_id"), "text"), jobs.benchmark_items(spark, sf_dir))
     leaked = found.select(F.col("doc_id").alias("_hash")).distinct()
-    return docs.withColumn("_hash", text_hash).join(leaked, "_hash", "left_anti").select(docs.columns)
+    plain = set_aside(docs)
+    return plain.withColumn("_hash", text_hash).join(leaked, "_hash", "left_anti").select(plain.columns).toDF(*docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws documents, some repeatedly, so that sources, languages and topics reach their wanted shares of the tokens."""
-    mixed = mixture.mix(docs.withColumn("topic", mixture.topic_of(F.col("text"))))
-    return mixture.drawn(mixed).select(docs.columns)
+    plain = set_aside(docs)
+    mixed = mixture.mix(plain.withColumn("topic", mixture.topic_of(F.col("text"))))
+    return mixture.drawn(mixed).select(plain.columns).toDF(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
