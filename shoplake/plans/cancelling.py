@@ -34,7 +34,7 @@ def cancel_orders(spark: SparkSession, wh: Warehouse, cancels: DataFrame, placed
     """Refunds cancelled orders and puts their units back into the stock of ``wh``.
 
     Writes below ``out_dir`` one reversing row for ``order_items`` per accepted request, the new
-    ``inventory`` snapshot and the ``rejects`` with their reason. Keys derive from ``batch_id`` and
+    ``inventory`` snapshot (levels are bigint) and the ``rejects`` with their reason. Keys derive from ``batch_id`` and
     the request id, so a retried batch gets the same ones. Returns [request_id, status, quantity, refund].
     """
     assess_cancellations(cancels, placed).write.parquet(f"{out_dir}/cancellations")
@@ -50,7 +50,9 @@ def cancel_orders(spark: SparkSession, wh: Warehouse, cancels: DataFrame, placed
         (-F.col("line_total")).cast("decimal(18,2)").alias("price"),
     )
     lines.select(*ORDER_ITEMS.columns).write.parquet(f"{out_dir}/order_items")
-    stock_after_lines(wh, lines).write.parquet(f"{out_dir}/inventory")
+    # Several very large orders put back into one stock row exceed the range of an int.
+    stock = wh.inventory.withColumn("stock_quantity", F.col("stock_quantity").cast("bigint"))
+    stock_after_lines(wh.with_tables(inventory=stock), lines).write.parquet(f"{out_dir}/inventory")
     assessed.where(F.col("status") != ACCEPTED).select("request_id", F.col("status").alias("reason")).write.parquet(f"{out_dir}/rejects")
     done = F.col("status") == ACCEPTED
     return assessed.select("request_id", "status", F.when(done, F.col("quantity")).alias("quantity"), F.when(done, F.col("line_total")).alias("refund"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from calculated import Shop
 from compare import rows, spark_rows
 
 from shoplake import jobs
-from shoplake.plans import ordering
+from shoplake.plans import cancelling, ordering
 from shoplake.settings import run_folder
 from shoplake.sources.warehouse import Warehouse, read_feed
 from shoplake.streaming.restock import restock_rejects
@@ -54,6 +57,21 @@ def test_cancelled_orders_are_refunded_once(spark, root, placed):
     assert spark_rows(jobs.cancel_orders(spark, root)) == rows(expected)
 
 
+def test_very_large_orders_of_one_product_can_be_cancelled(spark, tiny_dir):
+    stock = spark.createDataFrame([("row", 7), ("other", 3)], "inventory_id string, stock_quantity int")
+    order = "accepted", "order", "product", "row", 2_000_000_000, Decimal("5.00")
+    placed = spark.createDataFrame(
+        [(1, *order), (2, *order)],
+        "request_id long, outcome string, order_id string, product_id string, inventory_id string, quantity int, line_total decimal(18,2)",
+    )
+    at = dt.datetime(2026, 1, 1)
+    cancels = spark.createDataFrame([(11, 1, at), (12, 2, at)], "request_id long, order_request_id long, received_at timestamp_ntz")
+    folder = run_folder(spark, "cancel_test")
+    found = cancelling.cancel_orders(spark, Warehouse.load(spark, tiny_dir).with_tables(inventory=stock), cancels, placed, "batch", folder)
+    assert spark_rows(found) == rows([(n, "accepted", *order[-2:]) for n in (11, 12)])
+    assert spark_rows(spark.read.parquet(f"{folder}/inventory")) == rows([("row", 4_000_000_007), ("other", 3)])
+
+
 def test_restocked_levels_and_rejects(spark, root):
     stock, added, rejected = Shop.load(root).by("inventory", "inventory_id"), {}, set()
     for r in feed(root, "stock_requests"):
