@@ -1,14 +1,17 @@
 """Nearest stored texts by edit distance, without comparing every pair.
 
 A text that lies within ``r`` edits of another shares with it at least one of any ``r + 1`` pieces that
-the other is cut into, nearly in the same place (Li et al., Pass-Join, 2011). Known texts are cut into
-pieces, the texts asked for offer every substring that could be one, and an equi-join finds the
-candidates. The search starts with equal texts and widens step by step for those that have found
-nothing yet, so most texts are settled while pieces are long and candidates few.
+the other is cut into, nearly in the same place (Li et al., Pass-Join, 2011), and two of any ``r + 2``.
+Known texts are cut into pieces, the texts asked for offer every substring that could be one, and an
+equi-join finds the candidates. The search starts with equal texts and widens step by step for those that
+have found nothing yet, so most texts are settled while pieces are long and candidates few. Up to
+``PAIRED_EDITS`` two pieces must agree: single pieces of short texts such as names are shared by too many.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from shoplake.settings import ensure_checkpoint_dir
 
 #: A known text is similar up to one edit for so many characters of the text asked for.
 CHARACTERS_PER_EDIT = 5
+#: Searches up to so many edits ask for two equal pieces.
+PAIRED_EDITS = 3
 
 
 def _whole(value: Column) -> Column:
@@ -37,14 +42,47 @@ def _with_pieces(df: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _two_pieces(df: DataFrame, edits: int) -> DataFrame:
+    """Each row once for every two of the ``edits + 2`` pieces of a known text of ``size`` characters, as ``p``."""
+    cut = [_whole(F.col("size") * n / (edits + 2)) for n in range(edits + 3)]
+    pairs = [
+        F.struct(F.lit(i * (edits + 2) + j).alias("pair"), *[v.alias(k) for n, at in ((1, i), (2, j)) for k, v in ((f"start{n}", cut[at]), (f"width{n}", cut[at + 1] - cut[at]))])
+        for i, j in combinations(range(edits + 2), 2)
+    ]
+    return df.withColumn("p", F.explode(F.array(*pairs)))
+
+
+def _paired_candidates(asked: DataFrame, known: DataFrame, kind: str, edits: int) -> DataFrame:
+    """[kind, text, match] for all pairs that can be within ``edits`` edits; some come more than once."""
+    # Characters that the text asked for is longer by, and how far its two equal pieces have moved.
+    reach = range(-edits, edits + 1)
+    moves = [(n, a, b) for n, a, b in product(reach, reach, reach) if abs(a) + abs(b - a) + abs(n - b) <= edits]
+    moved = F.broadcast(asked.sparkSession.createDataFrame(moves, "longer int, move1 int, move2 int"))
+    length = F.char_length("text")
+    known = known.select(kind, F.col("text").alias("match"), F.char_length("text").alias("size"))
+    sizes = asked.select(kind, F.explode(F.sequence(length - edits, length + edits)).alias("size")).distinct()
+    known = known.join(F.broadcast(sizes), [kind, "size"], "left_semi")
+    asked = asked.select(kind, "text").crossJoin(moved).withColumn("size", length - F.col("longer"))
+    asked = asked.join(F.broadcast(known.select(kind, "size").distinct()), [kind, "size"], "left_semi")
+
+    def signed(df: DataFrame, text: str, *move: Column) -> DataFrame:
+        parts = [F.col(text).substr(F.col(f"p.start{n}") + m + 1, F.col(f"p.width{n}")) for n, m in enumerate(move, 1)]
+        return df.select(kind, text, F.xxhash64("size", "p.pair", *parts).alias("parts"))
+
+    offered = _two_pieces(asked, edits).where("p.start1 + move1 >= 0 and p.start2 + move2 >= 0")
+    offered = signed(offered, "text", F.col("move1"), F.col("move2")).distinct()
+    return offered.join(signed(_two_pieces(known, edits), "match", F.lit(0), F.lit(0)), [kind, "parts"]).select(kind, "text", "match")
+
+
 def _candidates(asked: DataFrame, known: DataFrame, kind: str, radius: int) -> DataFrame:
-    """[kind, text, match] for all pairs that can be within ``radius`` edits."""
+    """[kind, text, match] for all pairs that can be within ``radius`` edits; some come more than once."""
     pieces = _with_pieces(known.select(kind, F.col("text").alias("match"), F.char_length("text").alias("size")), radius).select(
         kind, "match", "size", "piece", F.col("match").substr(F.col("start") + 1, F.col("width")).alias("part")
     )
     length = F.char_length("text")
     allowed = F.least(F.lit(radius), _whole(length / CHARACTERS_PER_EDIT))
     sizes = asked.select(kind, "text", F.explode(F.sequence(length - allowed, length + allowed)).alias("size"))
+    sizes = sizes.join(F.broadcast(known.select(kind, F.char_length("text").alias("size")).distinct()), [kind, "size"], "left_semi")
     # Edits before the piece move it, and so do those behind it, seen from the other end.
     behind, longer = F.col("edits") - F.col("piece"), length - F.col("size")
     first = F.greatest(F.lit(0), F.col("start") - F.col("piece"), F.col("start") + longer - behind)
@@ -57,7 +95,7 @@ def _candidates(asked: DataFrame, known: DataFrame, kind: str, radius: int) -> D
         .select(kind, "text", "size", "piece", F.col("text").substr(F.col("at") + 1, F.col("width")).alias("part"))
         .distinct()
     )
-    return parts.join(pieces, [kind, "size", "piece", "part"]).select(kind, "text", "match").distinct()
+    return parts.join(pieces, [kind, "size", "piece", "part"]).select(kind, "text", "match")
 
 
 def nearest_texts(asked: DataFrame, known: DataFrame, kind: str) -> DataFrame:
@@ -73,15 +111,19 @@ def nearest_texts(asked: DataFrame, known: DataFrame, kind: str) -> DataFrame:
     known = known.select(*key).where("text is not null").distinct().checkpoint()
     found = left.join(known, key).select(*key, F.col("text").alias("match"), F.lit(0).alias("distance")).checkpoint()
     done, radius = found, 0
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        left = left.join(done, key, "left_anti").where(F.char_length("text") >= CHARACTERS_PER_EDIT * (radius + 1)).checkpoint()
+        left = left.join(done, key, "left_anti").where(F.char_length("text") >= CHARACTERS_PER_EDIT * (radius + 1))
+        left = left.repartition(tasks, *key).checkpoint()  # few texts, but each offers many pieces
         if left.isEmpty():
             return found
-        radius = 2 * radius + 1
+        radius = radius + 1 if radius < PAIRED_EDITS else 2 * radius + 1
+        candidates = _paired_candidates if radius <= PAIRED_EDITS else _candidates
         near = (
-            _candidates(left, known, kind, radius)
+            candidates(left, known, kind, radius)
             .withColumn("distance", F.levenshtein("text", "match", radius))
             .where((F.col("distance") >= 0) & (F.col("distance") * CHARACTERS_PER_EDIT <= F.char_length("text")))
+            .distinct()
             .checkpoint()
         )
         done = near.join(near.groupBy(*key).agg(F.min("distance").alias("distance")), [*key, "distance"]).select(found.columns)

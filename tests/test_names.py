@@ -11,6 +11,7 @@ import pytest
 from compare import rows, spark_rows
 
 from shoplake import jobs
+from shoplake.operators import similar
 from shoplake.operators.similar import nearest_texts
 from shoplake.plans.names import NAMED
 
@@ -48,6 +49,26 @@ def test_nearest_texts_are_found_without_comparing_all(spark):
     assert len({d for *_, d in expected}) > 4
 
 
+def test_names_of_common_syllables_are_compared_with_few_others(spark, monkeypatch):
+    rng, compared = random.Random(3), []
+    syllables = [a + b for a in "kmrst" for b in "aeiou"]
+    asked, known = ({"".join(rng.choices(syllables, k=6)) for _ in range(n)} for n in (100, 3000))
+
+    def counted(search):
+        def run(*args):
+            found = search(*args)
+            compared.append(found.count())
+            return found
+
+        return run
+
+    for name in [n for n in vars(similar) if n.endswith("_candidates")]:
+        monkeypatch.setattr(similar, name, counted(getattr(similar, name)))
+    frames = [spark.createDataFrame([("x", t) for t in texts], "kind string, text string") for texts in (asked, known)]
+    assert spark_rows(nearest_texts(*frames, "kind")) == rows([("x", a, *match) for a in asked for match in nearest(a, known)])
+    assert 0 < sum(compared) < len(asked) * len(known) / 50
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_unknown_names_get_the_nearest_stored_ones(spark, data_dir, folder):
     root, expected = f"{data_dir}/{folder}", []
