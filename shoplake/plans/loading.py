@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import broadcast_up_to
+from shoplake.operators.joins import possibly_in
 from shoplake.operators.stock import level_after, run_summary
 from shoplake.plans.inventory import stock_moves
 from shoplake.sources.tables import INVENTORY, ORDER_ITEMS, SHIPMENTS, SHOP_ORDERS
@@ -61,9 +61,9 @@ def stored_sales(spark: SparkSession, wh: Warehouse, database: str = "shop_store
 
 def _new_rows(exported: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """One row for each key that isn't stored, and the number of exported and known rows."""
-    # Stored keys are filtered where they lie; only those of the export are joined.
-    keys = broadcast_up_to(exported.select(key).distinct())
-    known = stored.select(key).join(keys, key, "left_semi").withColumn("_known", F.lit(True))
+    # Stored keys are filtered where they lie; few besides those of the export are joined.
+    near = possibly_in(stored.select(key), exported.select(key), key).where("_possible")
+    known = near.select(key, F.lit(True).alias("_known"))
     marked = exported.join(known, key, "left")
     counts = marked.agg(F.count("*").alias("exported"), F.count("_known").alias("known"))
     return marked.where("_known is null").dropDuplicates([key]).drop("_known"), counts
@@ -89,8 +89,8 @@ def load_sales(spark: SparkSession, wh: Warehouse, export: Mapping[str, DataFram
     spark.createDataFrame(report, "table_name string, exported long, known long, added long").coalesce(1).write.parquet(f"{out_dir}/report")
 
     lines = added["order_items"]
-    line_orders = broadcast_up_to(lines.select("order_id").distinct())
-    orders = spark.table(f"{database}.shop_orders").select(*SHOP_ORDERS.columns).union(added["shop_orders"]).join(line_orders, "order_id", "left_semi")
+    orders = spark.table(f"{database}.shop_orders").select(*SHOP_ORDERS.columns).union(added["shop_orders"])
+    orders = possibly_in(orders, lines.select("order_id"), "order_id").where("_possible").drop("_possible")
     stock_moves(wh.with_tables(shop_orders=orders), lines).where("inventory_id is not null").write.parquet(f"{out_dir}/moves")
     moves = spark.read.parquet(f"{out_dir}/moves")
     per_row = run_summary(moves, "inventory_id", [F.col("order_date"), F.col("order_item_id")]).join(

@@ -11,7 +11,7 @@ from compare import assert_same, duck, rows, spark_rows
 from pyspark.sql import functions as F
 from skewed import write_skewed_warehouse
 
-from shoplake.operators.joins import hot_keys, salted_join
+from shoplake.operators.joins import hot_keys, possibly_in, salted_join
 from shoplake.plans import facts, inventory, reports
 from shoplake.sources.warehouse import Warehouse
 
@@ -103,3 +103,17 @@ def test_many_hot_keys_and_nulls_are_spread(spark, skewed):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(per_task) == 120_000 and max(per_task) < 60_000
+
+
+def test_rows_are_picked_by_many_keys_without_shuffling_them(spark):
+    # Made-up keys, more than fit a broadcast of their own; every third stored row has one of them.
+    keys = spark.range(1_200_000).select(F.when(F.col("id") > 0, F.concat(F.lit("key-"), F.col("id") * 3)).alias("k"))
+    rows = spark.range(3_600_000).select(F.when(F.col("id") > 0, F.concat(F.lit("key-"), "id")).alias("k"), "id")
+    marked = possibly_in(rows, keys, "k")
+    wanted = F.col("id") % 3 == 0
+    missed, others, total = marked.agg(F.count_if(wanted & ~F.col("_possible")), F.count_if(~wanted & F.col("_possible")), F.count("*")).first()
+    assert (missed, total) == (0, 3_600_000) and others < 0.05 * total
+    assert possibly_in(rows.limit(10), keys.limit(0), "k").where("_possible").isEmpty()
+
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
