publish_reports: sum the order lines once for all reports

Symptom: Every report summed the order lines anew, though six need the same totals per product and two those per customer.
Evidence: On 0.09 GB of shop tables the run read 14.3 million rows and wrote 712 MB of shuffle data.
Fix: Both totals are kept on disk while the reports are written, and released afterwards. They hold one row per product or customer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 910 s, shuffle 7.12 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.66 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 3145 -> 2446 s, shuffle 45.86 -> 32.41 GB, spill 0.00 -> 0.00 GB, read 12.69 -> 9.95 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 725 -> 758 s, shuffle 5.74 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,16 @@ def publish_reports(spark: SparkSession, wh: Warehouse, out_dir: str, database:
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out_dir}/_database'")
     schemas = {}
-    for report in PUBLISHED:
-        made = (partial(report, as_of=as_of) if report is reports.monthly_sales else report)(wh)
-        made.write.parquet(f"{out_dir}/{report.__name__}")
-        schemas[report.__name__] = made.schema
+    # Most reports begin with one of these totals; Spark finds them in their plans and sums the lines only once.
+    totals = [t.persist(StorageLevel.DISK_ONLY) for t in (reports.sales_by_product(wh.order_items), reports.sales_by_customer(wh))]
+    try:
+        for report in PUBLISHED:
+            made = (partial(report, as_of=as_of) if report is reports.monthly_sales else report)(wh)
+            made.write.parquet(f"{out_dir}/{report.__name__}")
+            schemas[report.__name__] = made.schema
+    finally:
+        for t in totals:
+            t.unpersist()
     for name, schema in schemas.items():
         unregister(spark, f"{database}.{name}")
         spark.catalog.createTable(f"{database}.{name}", path=f"{out_dir}/{name}", source="parquet", schema=schema)

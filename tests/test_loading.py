@@ -82,6 +82,15 @@ def test_small_loads_rewrite_only_the_stock_they_change(spark, wh, part):
     assert stock_levels(spark, STORE).count() == wh.inventory.count()
 
 
+def test_reports_share_the_totals_of_the_order_lines(spark, wh):
+    read = spark.sparkContext.accumulator(0)
+    passed = F.udf(lambda price: read.add(1) or price, "decimal(18,2)")
+    lines = wh.order_items.withColumn("price", passed("price"))
+    publish_reports(spark, wh.with_tables(order_items=lines), run_folder(spark, "publish_test"), "reports_test")
+    assert 0 < read.value <= 5 * wh.order_items.count()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_published_reports_equal_the_jobs_and_replace_earlier_ones(spark, wh, data_dir):
     earlier = wh.with_tables(order_items=wh.order_items.limit(0), shop_orders=wh.shop_orders.limit(0))
     publish_reports(spark, earlier, run_folder(spark, "publish_test"), "reports_test")
