suggest_names: find the unknown names once

Symptom: The unknown names in order requests were worked out three times, twice for the search and once for the result.
Evidence: On 0.01 GB of requests and names the query read 1,000,120 rows, and 29 of its 232 MB of shuffle data came from preparing and joining names.
Fix: The unknown names are stored when they are first found, and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 826 s, shuffle 2.29 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3259 -> 2876 s, shuffle 11.05 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.36 GB, longest task 29 -> 53 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1066 -> 796 s, shuffle 2.26 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.similar import nearest_texts
+from shoplake.settings import ensure_checkpoint_dir
 from shoplake.sources.warehouse import Warehouse
 
 #: The tables that order requests refer to by name, with the column of the name in both.
@@ -28,7 +29,8 @@ def suggest_names(wh: Warehouse, requests: DataFrame) -> DataFrame:
     named = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(c).alias("name")) for t, c in NAMED.items()]))
     asked = requests.select(named.alias("n")).select("n.*").where("name is not null").groupBy("table_name", "name").agg(F.count("*").alias("requests"))
     stored = reduce(DataFrame.union, (wh.table(t).select(F.lit(t).alias("table_name"), F.col(c).alias("name")) for t, c in NAMED.items())).distinct()
-    unknown = asked.join(stored, ["table_name", "name"], "left_anti").withColumn("text", comparable("name"))
+    ensure_checkpoint_dir(requests.sparkSession)
+    unknown = asked.join(stored, ["table_name", "name"], "left_anti").withColumn("text", comparable("name")).checkpoint()
     stored = stored.withColumn("text", comparable("name"))
     meant = nearest_texts(unknown, stored, "table_name").join(
         stored.select("table_name", F.col("text").alias("match"), F.col("name").alias("suggestion")), ["table_name", "match"]

@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 from compare import rows, spark_rows
+from pyspark.sql import functions as F
 
 from shoplake import jobs
 from shoplake.operators import similar
 from shoplake.operators.similar import nearest_texts
-from shoplake.plans.names import NAMED
+from shoplake.plans.names import NAMED, suggest_names
+from shoplake.sources.warehouse import Warehouse, read_order_requests
 
 
 def edits(a: str, b: str) -> int:
@@ -69,6 +71,14 @@ def test_names_of_common_syllables_are_compared_with_few_others(spark, monkeypat
     assert 0 < sum(compared) < len(asked) * len(known) / 50
 
 
+def test_requests_are_read_once(spark, data_dir):
+    wh, requests = Warehouse.load(spark, f"{data_dir}/odd"), read_order_requests(spark, f"{data_dir}/odd")
+    read = spark.sparkContext.accumulator(0)
+    passed = F.udf(lambda name: read.add(1) or name).asNondeterministic()
+    suggest_names(wh, requests.withColumn("customer_name", passed("customer_name"))).collect()
+    assert read.value == requests.count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_unknown_names_get_the_nearest_stored_ones(spark, data_dir, folder):
     root, expected = f"{data_dir}/{folder}", []
