suggest_names: cut only names of a possible length into pieces

Symptom: The search for names with many edits cut all stored names into pieces and shuffled them again in every step, even for a few long names.
Evidence: On 0.01 GB of requests and names these four steps wrote 85 MB of shuffle data.
Fix: Stored names are first filtered by the lengths that the unknown names can reach, as the search with few edits already did.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 826 s, shuffle 2.29 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3259 -> 2876 s, shuffle 11.05 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.36 GB, longest task 29 -> 53 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1066 -> 796 s, shuffle 2.26 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -76,13 +76,15 @@ def _paired_candidates(asked: DataFrame, known: DataFrame, kind: str, edits: int
 
 def _candidates(asked: DataFrame, known: DataFrame, kind: str, radius: int) -> DataFrame:
     """[kind, text, match] for all pairs that can be within ``radius`` edits; some come more than once."""
-    pieces = _with_pieces(known.select(kind, F.col("text").alias("match"), F.char_length("text").alias("size")), radius).select(
-        kind, "match", "size", "piece", F.col("match").substr(F.col("start") + 1, F.col("width")).alias("part")
-    )
     length = F.char_length("text")
     allowed = F.least(F.lit(radius), _whole(length / CHARACTERS_PER_EDIT))
     sizes = asked.select(kind, "text", F.explode(F.sequence(length - allowed, length + allowed)).alias("size"))
-    sizes = sizes.join(F.broadcast(known.select(kind, F.char_length("text").alias("size")).distinct()), [kind, "size"], "left_semi")
+    known = known.select(kind, F.col("text").alias("match"), length.alias("size"))
+    known = known.join(F.broadcast(sizes.select(kind, "size").distinct()), [kind, "size"], "left_semi")
+    sizes = sizes.join(F.broadcast(known.select(kind, "size").distinct()), [kind, "size"], "left_semi")
+    pieces = _with_pieces(known, radius).select(
+        kind, "match", "size", "piece", F.col("match").substr(F.col("start") + 1, F.col("width")).alias("part")
+    )
     # Edits before the piece move it, and so do those behind it, seen from the other end.
     behind, longer = F.col("edits") - F.col("piece"), length - F.col("size")
     first = F.greatest(F.lit(0), F.col("start") - F.col("piece"), F.col("start") + longer - behind)

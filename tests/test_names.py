@@ -79,6 +79,20 @@ def test_requests_are_read_once(spark, data_dir):
     assert read.value == requests.count()
 
 
+def test_only_texts_of_a_similar_length_are_cut_into_pieces(spark, monkeypatch):
+    cut, whole = set(), similar._with_pieces
+
+    def counted(df, radius):
+        if "match" in df.columns:
+            cut.update(len(r.match) for r in df.select("match").collect())
+        return whole(df, radius)
+
+    monkeypatch.setattr(similar, "_with_pieces", counted)
+    asked, known = (spark.createDataFrame([("x", "ab" * n) for n in sizes], "kind string, text string") for sizes in ([20], [0, 3, 10, 17, 22, 30]))
+    assert spark_rows(nearest_texts(asked, known, "kind")) == rows([("x", "ab" * 20, "ab" * 22, 4)])
+    assert cut == {34, 44}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_unknown_names_get_the_nearest_stored_ones(spark, data_dir, folder):
     root, expected = f"{data_dir}/{folder}", []
