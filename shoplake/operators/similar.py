suggest_names: drop equal pieces where they arise

Symptom: The pieces of unknown names were shuffled twice, once to drop equal ones and once for the join.
Evidence: On 0.01 GB of requests and names, the first shuffle of the search with few edits wrote 30 MB and removed no row: equal pieces come from the same name and were already together.
Fix: Names are dealt to tasks before they are cut, so Spark needs no shuffle to drop equal pieces. The join is always a sort-merge join, because Spark underestimates the number of pieces and would broadcast them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 826 s, shuffle 2.29 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3259 -> 2876 s, shuffle 11.05 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.36 GB, longest task 29 -> 53 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1066 -> 796 s, shuffle 2.26 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -71,7 +71,8 @@ def _paired_candidates(asked: DataFrame, known: DataFrame, kind: str, edits: int
 
     offered = _two_pieces(asked, edits).where("p.start1 + move1 >= 0 and p.start2 + move2 >= 0")
     offered = signed(offered, "text", F.col("move1"), F.col("move2")).distinct()
-    return offered.join(signed(_two_pieces(known, edits), "match", F.lit(0), F.lit(0)), [kind, "parts"]).select(kind, "text", "match")
+    # Spark can't tell how many pieces a text makes, and would take them for few enough to broadcast.
+    return offered.hint("merge").join(signed(_two_pieces(known, edits), "match", F.lit(0), F.lit(0)), [kind, "parts"]).select(kind, "text", "match")
 
 
 def _candidates(asked: DataFrame, known: DataFrame, kind: str, radius: int) -> DataFrame:
@@ -97,7 +98,7 @@ def _candidates(asked: DataFrame, known: DataFrame, kind: str, radius: int) -> D
         .select(kind, "text", "size", "piece", F.col("text").substr(F.col("at") + 1, F.col("width")).alias("part"))
         .distinct()
     )
-    return parts.join(pieces, [kind, "size", "piece", "part"]).select(kind, "text", "match")
+    return parts.hint("merge").join(pieces, [kind, "size", "piece", "part"]).select(kind, "text", "match")  # not to be broadcast either
 
 
 def nearest_texts(asked: DataFrame, known: DataFrame, kind: str) -> DataFrame:
@@ -115,14 +116,14 @@ def nearest_texts(asked: DataFrame, known: DataFrame, kind: str) -> DataFrame:
     done, radius = found, 0
     tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        left = left.join(done, key, "left_anti").where(F.char_length("text") >= CHARACTERS_PER_EDIT * (radius + 1))
-        left = left.repartition(tasks, *key).checkpoint()  # few texts, but each offers many pieces
+        left = left.join(done, key, "left_anti").where(F.char_length("text") >= CHARACTERS_PER_EDIT * (radius + 1)).checkpoint()
         if left.isEmpty():
             return found
         radius = radius + 1 if radius < PAIRED_EDITS else 2 * radius + 1
         candidates = _paired_candidates if radius <= PAIRED_EDITS else _candidates
+        # Few texts, but each offers many pieces; dealt by text, equal ones are dropped where they arise.
         near = (
-            candidates(left, known, kind, radius)
+            candidates(left.repartition(tasks, *key), known, kind, radius)
             .withColumn("distance", F.levenshtein("text", "match", radius))
             .where((F.col("distance") >= 0) & (F.col("distance") * CHARACTERS_PER_EDIT <= F.char_length("text")))
             .distinct()
