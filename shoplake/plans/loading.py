@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.joins import possibly_in
 from shoplake.operators.stock import level_after, run_summary
 from shoplake.plans.inventory import stock_moves
+from shoplake.settings import ensure_checkpoint_dir
 from shoplake.sources.tables import INVENTORY, ORDER_ITEMS, SHIPMENTS, SHOP_ORDERS
 from shoplake.sources.warehouse import Warehouse, unregister
 
@@ -64,7 +65,7 @@ def _new_rows(exported: DataFrame, stored: DataFrame, key: str) -> tuple[DataFra
     # Stored keys are filtered where they lie; few besides those of the export are joined.
     near = possibly_in(stored.select(key), exported.select(key), key).where("_possible")
     known = near.select(key, F.lit(True).alias("_known"))
-    marked = exported.join(known, key, "left")
+    marked = exported.join(known, key, "left").checkpoint()  # else the stored keys are read again for the counts
     counts = marked.agg(F.count("*").alias("exported"), F.count("_known").alias("known"))
     return marked.where("_known is null").dropDuplicates([key]).drop("_known"), counts
 
@@ -80,6 +81,7 @@ def load_sales(spark: SparkSession, wh: Warehouse, export: Mapping[str, DataFram
     Loading the same export again adds nothing, whether the first attempt was completed or not. Loads must
     not run at the same time.
     """
+    ensure_checkpoint_dir(spark)
     load, added, report = uuid.uuid4().hex, {}, []
     for spec in GROWING:
         new, counts = _new_rows(export[spec.name].select(*spec.columns), spark.table(f"{database}.{spec.name}"), spec.key)

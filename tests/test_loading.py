@@ -11,9 +11,9 @@ from compare import rows, spark_rows
 from pyspark.sql import functions as F
 
 from shoplake import jobs
-from shoplake.plans.loading import GROWING, create_store, load_sales, stock_levels, stored_sales
+from shoplake.plans.loading import GROWING, _new_rows, create_store, load_sales, stock_levels, stored_sales
 from shoplake.plans.publishing import PUBLISHED, publish_reports
-from shoplake.settings import run_folder
+from shoplake.settings import ensure_checkpoint_dir, run_folder
 from shoplake.sources.warehouse import Warehouse
 
 STORE = "store_test"
@@ -61,6 +61,17 @@ def test_an_export_adds_what_is_new_once(spark, wh, part, data_dir):
     assert all(r.known == r.exported and r.added == 0 for r in spark.read.parquet(f"{again}/report").collect())
 
 
+def test_stored_keys_are_read_once_for_new_rows_and_counts(spark):
+    ensure_checkpoint_dir(spark)
+    read = spark.sparkContext.accumulator(0)
+    passed = F.udf(lambda key: read.add(1) or key).asNondeterministic()
+    stored = spark.createDataFrame([("a",), ("b",), (None,)], "id string").select(passed("id").alias("id"))
+    exported = spark.createDataFrame([("b", 1), ("b", 2), ("c", 3), ("c", 3), (None, 4), (None, 4)], "id string, n int")
+    new, counts = _new_rows(exported, stored, "id")
+    assert spark_rows(new) == rows([("c", 3), (None, 4)]) and tuple(counts.first()) == (6, 2)
+    assert read.value == 3
+
+
 def test_a_load_that_broke_off_changes_no_level(spark, wh, part):
     before, export = spark_rows(stock_levels(spark, STORE)), {s.name: wh.table(s.name) for s in GROWING}
     load_sales(spark, wh, export, run_folder(spark, "load_test"), STORE)
